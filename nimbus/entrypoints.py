@@ -5,10 +5,16 @@ and returns a DataFrame. They are the command-line and scheduler-facing surface
 the operators they call take DataFrames and can be composed freely.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.operators import fields, flatten, profiles, reports
-from nimbus.plans import transform
+from nimbus.operators import runs as run_ops
+from nimbus.operators import warehouse as wh
+from nimbus.plans import load, transform
+from nimbus.session import new_work_dir
+from nimbus.sources import landing, processed, service
 from nimbus.sources.tables import read_raw_readings, read_table
 
 
@@ -168,3 +174,153 @@ drop_missing_critical = _raw_view(fields.drop_missing_critical)
 filter_temperature_range = _raw_view(fields.filter_temperature_range)
 filter_humidity_range = _raw_view(fields.filter_humidity_range)
 transform_batch = _raw_view(transform.transform_batch)
+
+
+# Run records --------------------------------------------------------------------------------
+
+
+def _run_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "run_logs")
+
+
+def read_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.read_run_history(_run_logs(spark, base_dir))
+
+
+def run_success_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.run_success_stats(_run_logs(spark, base_dir))
+
+
+def latest_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.latest_run(_run_logs(spark, base_dir))
+
+
+def run_stage_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.run_stage_details(_run_logs(spark, base_dir))
+
+
+def recent_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.recent_runs(_run_logs(spark, base_dir))
+
+
+def run_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.run_duration_stats(_run_logs(spark, base_dir))
+
+
+def failed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.failed_runs(_run_logs(spark, base_dir))
+
+
+def run_log_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ops.run_log_validity(_run_logs(spark, base_dir))
+
+
+def quarantine_corrupt_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    quarantine = f"{new_work_dir(spark, 'quarantine')}/run_quarantine"
+    return run_ops.quarantine_corrupt_runs(_run_logs(spark, base_dir), quarantine)
+
+
+# Service replies ----------------------------------------------------------------------------
+
+
+def accept_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return service.accept_responses(read_table(spark, base_dir, "api_responses"))
+
+
+def response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return service.response_outcomes(read_table(spark, base_dir, "api_responses"))
+
+
+def fetch_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The replies a fetch of the enabled poll targets receives, replayed from the recorded
+    replies (the service itself is reached with :func:`service.fetch_observations`)."""
+    return service.replayed_observations(
+        read_table(spark, base_dir, "poll_targets"), read_table(spark, base_dir, "api_responses")
+    )
+
+
+# Landing and exports ------------------------------------------------------------------------
+
+
+def write_raw_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = f"{new_work_dir(spark, 'landing')}/raw"
+    landing.write_raw_json(read_table(spark, base_dir, "raw_readings"), folder)
+    return landing.read_landed(spark, folder).select("source_file", "record_index", "payload")
+
+
+def latest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.latest_batch(read_table(spark, base_dir, "raw_readings"))
+
+
+def export_processed_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'export')}/processed_csv"
+    processed.write_processed(transform_batch(spark, base_dir), path, "csv")
+    return processed.read_processed_csv(spark, path).drop("source_path")
+
+
+def export_processed_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'export')}/processed_parquet"
+    processed.write_processed(transform_batch(spark, base_dir), path, "parquet")
+    return processed.read_processed_parquet(spark, path)
+
+
+def read_processed_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'export')}/processed_csv"
+    processed.write_processed(transform_batch(spark, base_dir), path, "csv")
+    return processed.read_processed_csv(spark, path)
+
+
+# Warehouse ----------------------------------------------------------------------------------
+
+
+# Load time used by the ready-made warehouse queries, so their output is repeatable.
+QUERY_LOAD_TIME = datetime(2026, 6, 1, 12, 0, 0)
+
+
+def city_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_readings(spark, base_dir)
+    return wh.city_snapshot(transform.processed_records(raw), raw)
+
+
+def upsert_city_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_readings(spark, base_dir)
+    snapshot = wh.city_snapshot(transform.processed_records(raw), raw)
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
+    merged = wh.upsert_city_dimension(house.dimension(), snapshot, QUERY_LOAD_TIME)
+    house.write_dimension(merged)
+    return house.dimension()
+
+
+def conform_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_readings(spark, base_dir)
+    rows = transform.processed_records(raw)
+    merged = wh.merge_city_dimension(
+        read_table(spark, base_dir, "city_dimension"), wh.city_snapshot(rows, raw), QUERY_LOAD_TIME
+    )
+    return wh.conform_tables(rows.drop("source_file", "record_index"), merged)
+
+
+def append_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_readings(spark, base_dir)
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
+    wh.append_facts(
+        house.facts_path, transform.processed_records(raw), QUERY_LOAD_TIME,
+        house.next_id(house.facts()),
+    )
+    return house.facts()
+
+
+def load_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
+    return load.load_batches(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
+
+
+def append_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
+    load.load_batches(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
+    return house.history()
+
+
+def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
+    return load.incremental_load(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
