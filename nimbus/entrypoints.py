@@ -8,11 +8,12 @@ the operators they call take DataFrames and can be composed freely.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nimbus.operators import fields, flatten, profiles, reports
 from nimbus.operators import runs as run_ops
 from nimbus.operators import warehouse as wh
-from nimbus.plans import load, transform
+from nimbus.plans import analytics, load, scheduled, transform
 from nimbus.session import new_work_dir
 from nimbus.sources import landing, processed, service
 from nimbus.sources.tables import read_raw_readings, read_table
@@ -324,3 +325,38 @@ def append_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
     return load.incremental_load(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
+
+
+# Jobs ---------------------------------------------------------------------------------------
+
+
+def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.analytics_report(_facts(spark, base_dir), new_work_dir(spark, "analytics"))
+
+
+def adhoc_sql(spark: SparkSession, base_dir: str, sql: str = analytics.ADHOC_EXAMPLE_SQL) -> DataFrame:
+    tables = {
+        name: read_table(spark, base_dir, name)
+        for name in ("weather_fact", "city_dimension", "load_history")
+    }
+    return analytics.adhoc_sql(spark, tables, sql)
+
+
+def scheduled_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A full run fed by the recorded replies to the enabled poll targets."""
+    work = new_work_dir(spark, "run")
+    replies = service.replayed_observations(
+        read_table(spark, base_dir, "poll_targets"), read_table(spark, base_dir, "api_responses")
+    )
+    house = load.Warehouse(spark, f"{work}/warehouse", base_dir)
+    record = scheduled.scheduled_run(spark, replies, "landing/scheduled", work, house, f"{work}/runs")
+    return scheduled.run_record_frame(spark, record)
+
+
+def write_run_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transform the landed raw records and save the run's record; returns it as read back."""
+    work = new_work_dir(spark, "run")
+    record = scheduled.transform_run_record(spark, read_raw_readings(spark, base_dir), work, f"{work}/runs")
+    return spark.read.text(f"{work}/runs/{record['run_id']}.json", wholetext=True).select(
+        F.col("value").alias("content")
+    )

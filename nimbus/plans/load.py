@@ -24,6 +24,7 @@ from nimbus.operators.warehouse import (
     breaks_rules,
     city_snapshot,
     merge_city_dimension,
+    new_load_token,
 )
 from nimbus.plans.transform import processed_records
 from nimbus.schemas import (
@@ -72,7 +73,7 @@ class Warehouse:
         parts = []
         if self.seed_dir:
             parts.append(self.spark.read.parquet(table_path(self.seed_dir, name)).select(*names))
-        if own and _exists(self.spark, own):
+        if own and _children(self.spark, own):
             parts.append(self.spark.read.schema(schema).parquet(own).select(*names))
         if not parts:
             return self.spark.createDataFrame([], schema)
@@ -87,6 +88,12 @@ class Warehouse:
     def history(self) -> DataFrame:
         return self._seeded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path)
 
+    def own_history(self) -> DataFrame:
+        """Audit rows written by loads into this warehouse (the seed's rows left out)."""
+        if not _children(self.spark, self.history_path):
+            return self.spark.createDataFrame([], LOAD_HISTORY_SCHEMA)
+        return self.spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(self.history_path).select(*LOAD_HISTORY_NAMES)
+
     def dimension_versions(self) -> list:
         return [v for v in _children(self.spark, self.dimension_root) if v.startswith("version=")]
 
@@ -203,13 +210,24 @@ def resolve_files(processed: DataFrame, raw: DataFrame, dimension: DataFrame) ->
     )
 
 
-def load_batches(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFrame:
+def load_batches(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    load_time=None,
+    load_token: str | None = None,
+    processed: DataFrame | None = None,
+) -> DataFrame:
     """Load every file of ``raw`` into ``warehouse``; returns source_file, records_loaded and
-    status per file. The processed batch is checkpointed once and feeds every write."""
-    spark = raw.sparkSession
+    status per file. The processed batch is checkpointed once and feeds every write.
+
+    ``load_token`` names this load's output folders; retrying a load with the same token
+    replaces its earlier output instead of adding to it. ``processed`` may be given when the
+    caller has already transformed (and, for a stream, deduplicated) the batch.
+    """
     started = time.monotonic()
     load_time = load_time or datetime.now(timezone.utc).replace(tzinfo=None)
-    processed = processed_records(raw).checkpoint()
+    token = load_token or new_load_token()
+    processed = (processed if processed is not None else processed_records(raw)).checkpoint()
     dimension = warehouse.dimension()
     statuses = resolve_files(processed, raw, dimension).checkpoint()
     loaded = statuses.filter(F.col("status") == "success").select("source_file")
@@ -217,7 +235,9 @@ def load_batches(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFr
 
     snapshot = city_snapshot(good_rows, raw)
     warehouse.write_dimension(merge_city_dimension(dimension, snapshot, load_time))
-    append_facts(warehouse.facts_path, good_rows, load_time, warehouse.next_id(warehouse.facts()))
+    append_facts(
+        warehouse.facts_path, good_rows, load_time, warehouse.next_id(warehouse.facts()), token
+    )
 
     elapsed = time.monotonic() - started
     audit = append_ids(
@@ -232,7 +252,7 @@ def load_batches(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFr
         F.when(F.col("status") == "failed", F.col("error_message")).alias("error_message"),
         F.lit(float(elapsed)).alias("duration_seconds"),
     )
-    audit.write.mode("append").parquet(warehouse.history_path)
+    audit.write.mode("overwrite").parquet(f"{warehouse.history_path}/load={token}")
     return statuses.select("source_file", "records_loaded", "status")
 
 

@@ -7,13 +7,17 @@ payload comes back character for character even when it is not valid JSON or hol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LANDED_SCHEMA = "record_index int, payload string, source_file string"
+LANDED_SCHEMA = "record_index int, landed_at timestamp_ntz, payload string, source_file string"
 
 
 def write_raw_json(raw: DataFrame, landing_dir: str, mode: str = "append") -> None:
-    """Land records as UTF-8 JSON Lines under ``landing_dir``, one folder per source_file."""
+    """Land records as UTF-8 JSON Lines under ``landing_dir``, one folder per source_file.
+
+    Each line keeps the record's index within its batch and, when known, its landing time.
+    """
+    landed = raw if "landed_at" in raw.columns else raw.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     (
-        raw.select("record_index", "payload", "source_file")
+        landed.select("record_index", "landed_at", "payload", "source_file")
         .repartition("source_file")
         .write.mode(mode)
         .option("encoding", "UTF-8")
@@ -22,18 +26,23 @@ def write_raw_json(raw: DataFrame, landing_dir: str, mode: str = "append") -> No
     )
 
 
-def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Landed records with source_file, record_index, landed_at (the file's modification time)
-    and payload."""
-    landed = spark.read.schema(LANDED_SCHEMA).json(landing_dir)
+def landed_records(landed: DataFrame) -> DataFrame:
+    """source_file, record_index, landed_at (as written, else the file's modification time)
+    and payload of records read from the landing folder, in batch or as a stream."""
+    arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return landed.select(
         "source_file",
         "record_index",
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.coalesce(F.col("landed_at"), arrived).alias("landed_at"),
         "payload",
     )
 
 
+def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landed records of ``landing_dir``."""
+    return landed_records(spark.read.schema(LANDED_SCHEMA).json(landing_dir))
+
+
 def batch_landing_times(raw: DataFrame) -> DataFrame:
     """One row per source_file with its landing time: the greatest landed_at of its records."""
     return raw.groupBy("source_file").agg(F.max("landed_at").alias("file_landed_at"))

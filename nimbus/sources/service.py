@@ -104,7 +104,8 @@ def replayed_observations(targets: DataFrame, replies: DataFrame) -> DataFrame:
     polls = poll_list(targets).select("target_id")
     joined = replies.join(polls, "target_id", "left_semi")
     return joined.select(
-        "target_id", "target_name", "requested_at", "status_code", "error", "body", "elapsed_ms"
+        "response_id", "target_id", "target_name", "requested_at", "status_code", "error", "body",
+        "elapsed_ms",
     ).orderBy(F.col("requested_at").desc(), "target_id")
 
 
