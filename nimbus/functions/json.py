@@ -40,6 +40,21 @@ def parse_json_text(text: Column) -> Column:
     return F.coalesce(first, F.when(text.rlike("NaN|Infinity"), repaired))
 
 
+def document_kind(text: Column, parsed: Column) -> Column:
+    """JSON type of a whole parsed document, read from the first non-blank character of its
+    text (cheaper than describing the parsed value); SQL null when the text did not parse."""
+    lead = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
+    return (
+        F.when(parsed.isNull(), F.lit(None).cast("string"))
+        .when(lead == "{", "object")
+        .when(lead == "[", "array")
+        .when(lead == '"', "string")
+        .when(lead.isin("t", "f"), "boolean")
+        .when(lead == "n", "null")
+        .otherwise("number")
+    )
+
+
 def field(variant: Column, path: str) -> Column:
     """The VARIANT at a JSON path: SQL null when the path is absent, a variant null for JSON null."""
     return F.try_variant_get(variant, path, "variant")

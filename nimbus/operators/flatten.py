@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.json import (
     allow_duplicate_keys,
+    document_kind,
     field_sql,
     finite_sql,
     integral_of_sql,
-    json_kind,
     kind_of_type_sql,
     number_sql,
     parse_json_text,
@@ -80,7 +80,7 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     """Add ``record`` (the parsed VARIANT, null when unreadable) and ``record_kind``."""
     allow_duplicate_keys(raw.sparkSession)
     parsed = raw.withColumn("record", parse_json_text(F.col("payload")))
-    return parsed.withColumn("record_kind", json_kind(F.col("record")))
+    return parsed.withColumn("record_kind", document_kind(F.col("payload"), F.col("record")))
 
 
 def parse_status(kind: Column) -> Column:

@@ -88,11 +88,16 @@ class Warehouse:
     def history(self) -> DataFrame:
         return self._seeded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path)
 
-    def own_history(self) -> DataFrame:
-        """Audit rows written by loads into this warehouse (the seed's rows left out)."""
-        if not _children(self.spark, self.history_path):
+    def own_history(self, before: str | None = None) -> DataFrame:
+        """Audit rows written by loads into this warehouse (the seed's rows left out); with
+        ``before``, only those of loads whose token sorts before it."""
+        loads = [d for d in _children(self.spark, self.history_path) if d.startswith("load=")]
+        if before is not None:
+            loads = [d for d in loads if d < f"load={before}"]
+        if not loads:
             return self.spark.createDataFrame([], LOAD_HISTORY_SCHEMA)
-        return self.spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(self.history_path).select(*LOAD_HISTORY_NAMES)
+        paths = [f"{self.history_path}/{d}" for d in loads]
+        return self.spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(*paths).select(*LOAD_HISTORY_NAMES)
 
     def dimension_versions(self) -> list:
         return [v for v in _children(self.spark, self.dimension_root) if v.startswith("version=")]
@@ -150,6 +155,11 @@ def name_conflict_failures(assignments: DataFrame, dimension: DataFrame, candida
     relevant = history.join(cities, "city_id", "left_semi").withColumn(
         "ord", F.struct("file_landed_at", "source_file")
     ).cache()
+    size = relevant.count()
+    if size <= DRIVER_REPLAY_LIMIT:
+        rows = relevant.select("source_file", "file_landed_at", "city_id", "name").collect()
+        relevant.unpersist()
+        return replay_name_rule(rows)
     contested = contested.cache()
     failed = []
     while True:
@@ -182,6 +192,54 @@ def name_conflict_failures(assignments: DataFrame, dimension: DataFrame, candida
     return failed
 
 
+# Largest contested-name history (rows) replayed on the driver; beyond it, Spark rounds.
+DRIVER_REPLAY_LIMIT = 200_000
+
+
+def replay_name_rule(rows) -> list:
+    """Apply files in landing order to the name assignments of the contested cities and return
+    the files that would give a name to a second city. ``rows`` are (source_file,
+    file_landed_at, city_id, name); rows without a file are the dimension's starting names."""
+    holder = {}
+    names_of = {}
+
+    def held(name):
+        return holder.setdefault(name, set())
+
+    for r in rows:
+        if r["source_file"] is None and r["name"] is not None:
+            names_of[r["city_id"]] = r["name"]
+            held(r["name"]).add(r["city_id"])
+    files = {}
+    for r in rows:
+        if r["source_file"] is not None:
+            files.setdefault((r["file_landed_at"], r["source_file"]), []).append(r)
+    failed = []
+    for key in sorted(files):
+        changes = {r["city_id"]: r["name"] for r in files[key]}
+        touched = {}
+        for city, name in changes.items():
+            if name is not None:
+                touched.setdefault(name, set()).add(city)
+        clash = False
+        for name, cities in touched.items():
+            others = {c for c in holder.get(name, set()) if c not in changes}
+            if len(cities) + len(others) > 1:
+                clash = True
+                break
+        if clash:
+            failed.append(key[1])
+            continue
+        for city, name in changes.items():
+            old = names_of.get(city)
+            if old is not None:
+                held(old).discard(city)
+            names_of[city] = name
+            if name is not None:
+                held(name).add(city)
+    return failed
+
+
 def resolve_files(processed: DataFrame, raw: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per landed file: clean row count, whether it breaks a row rule, and its final status."""
     files = batch_landing_times(raw)

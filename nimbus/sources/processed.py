@@ -12,7 +12,15 @@ from pyspark.sql import types as T
 from nimbus.schemas import PROCESSED_COLUMNS, PROCESSED_NAMES
 
 FORMATS = ("csv", "parquet")
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _timestamp_text(c: Column) -> Column:

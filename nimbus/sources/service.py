@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.functions.json import allow_duplicate_keys, json_kind, parse_json_text
+from nimbus.functions.json import allow_duplicate_keys, document_kind, json_kind, parse_json_text
 
 REPLY_SCHEMA = (
     "target_id bigint, target_name string, requested_at timestamp_ntz, status_code int, "
@@ -125,7 +125,7 @@ def classified_replies(replies: DataFrame) -> DataFrame:
     """Each reply with its parsed body and outcome."""
     allow_duplicate_keys(replies.sparkSession)
     parsed = replies.withColumn("doc", parse_json_text(F.col("body")))
-    kind = json_kind(F.col("doc"))
+    kind = document_kind(F.col("body"), F.col("doc"))
     return parsed.withColumn("outcome", _outcome(F.col("status_code"), kind, F.col("error")))
 
 
