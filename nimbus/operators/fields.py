@@ -23,22 +23,22 @@ NUMERIC_COLUMNS = [
 
 def primary_condition(raw: DataFrame) -> DataFrame:
     """Id, main, description and icon of the first element of each record's weather array."""
-    return flatten_observations(raw).select(*LINEAGE, *CONDITION_COLUMNS)
+    return flatten_observations(raw, CONDITION_COLUMNS)
 
 
 def precipitation_defaults(raw: DataFrame) -> DataFrame:
     """Rain and snow amounts: 0 when omitted, null when sent as null or junk."""
-    return flatten_observations(raw).select(*LINEAGE, *PRECIPITATION_COLUMNS)
+    return flatten_observations(raw, PRECIPITATION_COLUMNS)
 
 
 def coerce_numeric(raw: DataFrame) -> DataFrame:
     """The ten coordinate and core measure fields as numbers, junk as null."""
-    return flatten_observations(raw).select(*LINEAGE, *NUMERIC_COLUMNS)
+    return flatten_observations(raw, NUMERIC_COLUMNS)
 
 
 def epoch_timestamps(raw: DataFrame) -> DataFrame:
     """Observation, sunrise and sunset times as zoneless UTC timestamps."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["dt_unix", "sunrise_unix", "sunset_unix"])
     return flat.select(
         *LINEAGE,
         W.epoch_to_timestamp(F.col("dt_unix")).alias("dt_datetime"),
@@ -49,7 +49,7 @@ def epoch_timestamps(raw: DataFrame) -> DataFrame:
 
 def parse_extracted_at(raw: DataFrame) -> DataFrame:
     """The extraction stamp text and its parsed timestamp (null when unparseable)."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["extracted_at"])
     return flat.select(
         *LINEAGE,
         "extracted_at",
@@ -59,7 +59,7 @@ def parse_extracted_at(raw: DataFrame) -> DataFrame:
 
 def temp_category(raw: DataFrame) -> DataFrame:
     """Each reading's temperature and its band."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["temp_celsius"])
     return flat.select(
         *LINEAGE, "temp_celsius", W.temp_category(F.col("temp_celsius")).alias("temp_category")
     )
@@ -67,7 +67,7 @@ def temp_category(raw: DataFrame) -> DataFrame:
 
 def humidity_category(raw: DataFrame) -> DataFrame:
     """Each reading's humidity and its band."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["humidity_percent"])
     return flat.select(
         *LINEAGE,
         "humidity_percent",
@@ -77,7 +77,7 @@ def humidity_category(raw: DataFrame) -> DataFrame:
 
 def wind_strength(raw: DataFrame) -> DataFrame:
     """Each reading's wind speed and its band."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["wind_speed_mps"])
     return flat.select(
         *LINEAGE, "wind_speed_mps", W.wind_strength(F.col("wind_speed_mps")).alias("wind_strength")
     )
@@ -85,7 +85,7 @@ def wind_strength(raw: DataFrame) -> DataFrame:
 
 def daylight_hours(raw: DataFrame) -> DataFrame:
     """Sunrise, sunset and the hours between them."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["sunrise_unix", "sunset_unix"])
     return flat.select(
         *LINEAGE,
         "sunrise_unix",
@@ -96,7 +96,7 @@ def daylight_hours(raw: DataFrame) -> DataFrame:
 
 def heat_index_diff(raw: DataFrame) -> DataFrame:
     """Measured and felt temperature and their difference."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["temp_celsius", "feels_like_celsius"])
     return flat.select(
         *LINEAGE,
         "temp_celsius",
@@ -109,7 +109,7 @@ def heat_index_diff(raw: DataFrame) -> DataFrame:
 
 def precipitation_flags(raw: DataFrame) -> DataFrame:
     """Whether each reading has rain or snow, from the measured amounts only."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, PRECIPITATION_COLUMNS)
     return flat.select(
         *LINEAGE,
         W.above_zero(F.col("rain_1h_mm"), F.col("rain_3h_mm")).alias("is_raining"),
@@ -119,7 +119,7 @@ def precipitation_flags(raw: DataFrame) -> DataFrame:
 
 def weather_severity(raw: DataFrame) -> DataFrame:
     """Each reading's severity score."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["temp_celsius", "wind_speed_mps", "humidity_percent", "cloudiness_percent"])
     c = F.col
     score = W.weather_severity(
         c("temp_celsius"), c("wind_speed_mps"), c("humidity_percent"), c("cloudiness_percent")
@@ -129,7 +129,7 @@ def weather_severity(raw: DataFrame) -> DataFrame:
 
 def calendar_parts(raw: DataFrame) -> DataFrame:
     """Date, hour, weekday and month name of each observation time (UTC)."""
-    flat = flatten_observations(raw)
+    flat = flatten_observations(raw, ["dt_unix"])
     parts = W.calendar_parts(W.epoch_to_timestamp(F.col("dt_unix")))
     return flat.select(*LINEAGE, *[col.alias(name) for name, col in parts.items()])
 

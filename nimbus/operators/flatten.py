@@ -90,11 +90,12 @@ def parse_status(kind: Column) -> Column:
     )
 
 
-def _with_parts(parsed: DataFrame) -> DataFrame:
-    """Pull the nested parts and leaf values of each record as VARIANTs, with their JSON types."""
+def _with_parts(parsed: DataFrame, leaves: list) -> DataFrame:
+    """Pull the nested parts and the wanted leaf values of each record as VARIANTs, with their
+    JSON types. The parts decide rejection, so they are always read."""
     parts = {f"part_{name}": f"$.{name}" for name in STRUCTURED_FIELDS}
     parts["part_weather0"] = "$.weather[0]"
-    parts.update({f"leaf_{name}": path for name, path in FIELD_PATHS.items()})
+    parts.update({f"leaf_{name}": FIELD_PATHS[name] for name in leaves})
     step = parsed.selectExpr("*", *[f"{field_sql('record', p)} AS {c}" for c, p in parts.items()])
     typed = step.selectExpr("*", *[f"schema_of_variant({c}) AS type_{c}" for c in parts])
     return typed.selectExpr("*", *[f"{kind_of_type_sql('type_' + c)} AS kind_{c}" for c in parts])
@@ -136,18 +137,37 @@ def _typed_value_sql(name: str, kind_name: str) -> str:
     return f"{typed} AS {name}"
 
 
-def classify_records(raw: DataFrame) -> DataFrame:
-    """Every raw row with its parsed parts and ``reject_reason`` (null for usable records)."""
-    return _with_parts(parse_payloads(raw)).selectExpr("*", f"{_reject_reason_sql()} AS reject_reason")
+def _needed_leaves(columns: list | None, critical: bool) -> list:
+    wanted = set(columns or FLAT_NAMES) | (set(CRITICAL_FIELDS) if critical else set())
+    return [name for name in FLAT_NAMES if name in wanted]
 
 
-def flatten_classified(classified: DataFrame, extra: list | None = None) -> DataFrame:
-    """Typed rows of the usable records, keeping lineage, ``extra`` columns and critical flags."""
+def classify_records(raw: DataFrame, columns: list | None = None, critical: bool = True) -> DataFrame:
+    """Every raw row with its parsed parts and ``reject_reason`` (null for usable records).
+
+    ``columns`` limits the flat columns prepared (all by default); ``critical`` also prepares
+    the name and coordinates that decide whether a record is complete.
+    """
+    leaves = _needed_leaves(columns, critical)
+    return _with_parts(parse_payloads(raw), leaves).selectExpr(
+        "*", f"{_reject_reason_sql()} AS reject_reason"
+    )
+
+
+def flatten_classified(
+    classified: DataFrame, extra: list | None = None, columns: list | None = None
+) -> DataFrame:
+    """Typed rows of the usable records, keeping lineage, ``extra`` columns and, when the
+    critical fields were prepared, the ``lacks_critical`` flag."""
     extra = extra or []
+    prepared = [n for n in FLAT_NAMES if f"kind_leaf_{n}" in classified.columns]
+    wanted = [n for n in FLAT_NAMES if n in set(columns or FLAT_NAMES)]
+    critical = all(n in prepared for n in CRITICAL_FIELDS)
     missing = [f"coalesce(kind_leaf_{n}, 'null') = 'null'" for n in CRITICAL_FIELDS]
-    lacks_critical = " OR ".join(missing)
+    lacks_critical = " OR ".join(missing) if critical else "CAST(NULL AS BOOLEAN)"
     containers = sorted({f"kind_part_{c}" for c in PRECIPITATION.values()})
-    precipitation_kinds = [f"kind_leaf_{n}" for n in PRECIPITATION]
+    precipitation_kinds = [f"kind_leaf_{n}" for n in PRECIPITATION if n in wanted]
+    kinds = dict(FLAT_COLUMNS)
     values = classified.selectExpr(
         *LINEAGE,
         *extra,
@@ -155,17 +175,17 @@ def flatten_classified(classified: DataFrame, extra: list | None = None) -> Data
         f"({lacks_critical}) AS lacks_critical",
         *containers,
         *precipitation_kinds,
-        *[_value_sql(name, kind) for name, kind in FLAT_COLUMNS],
+        *[_value_sql(name, kinds[name]) for name in wanted],
     )
     typed = values.selectExpr(
         *LINEAGE,
         *extra,
         "reject_reason",
         "lacks_critical",
-        *[_typed_value_sql(name, kind) for name, kind in FLAT_COLUMNS],
+        *[_typed_value_sql(name, kinds[name]) for name in wanted],
     )
-    columns = [*LINEAGE, *extra, *FLAT_NAMES, "lacks_critical"]
-    return select_where(typed, F.col("reject_reason").isNull(), columns)
+    out = [*LINEAGE, *extra, *wanted, "lacks_critical"]
+    return select_where(typed, F.col("reject_reason").isNull(), out)
 
 
 def flatten_records(raw: DataFrame, extra: list | None = None) -> DataFrame:
@@ -173,13 +193,16 @@ def flatten_records(raw: DataFrame, extra: list | None = None) -> DataFrame:
     return flatten_classified(classify_records(raw), extra)
 
 
-def flatten_observations(raw: DataFrame) -> DataFrame:
-    """source_file, record_index and the 32 typed columns of every usable raw record.
+def flatten_observations(raw: DataFrame, columns: list | None = None) -> DataFrame:
+    """source_file, record_index and the typed flat columns of every usable raw record (all 32,
+    or only ``columns``, in which case only their JSON paths are read).
 
     Unreadable, non-object and structurally malformed records give no row; repeated raw
     rows give repeated output rows.
     """
-    return flatten_records(raw).select(*LINEAGE, *FLAT_NAMES)
+    wanted = [n for n in FLAT_NAMES if n in set(columns or FLAT_NAMES)]
+    classified = classify_records(raw, wanted, critical=False)
+    return flatten_classified(classified, columns=wanted).select(*LINEAGE, *wanted)
 
 
 def reject_malformed(raw: DataFrame) -> DataFrame:
