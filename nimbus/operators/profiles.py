@@ -169,19 +169,34 @@ def approx_distinct_cities(facts: DataFrame, relative_sd: float = 0.01) -> DataF
 
 def load_statistics(facts: DataFrame, dimension: DataFrame, history: DataFrame) -> DataFrame:
     """One row: table row counts, the latest load (time, records, status) and the span of
-    readings in the fact table."""
-    fact_part = facts.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.min("dt_datetime").alias("earliest_reading"),
-        F.max("dt_datetime").alias("latest_reading"),
-    )
-    city_part = dimension.agg(F.count(F.lit(1)).alias("city_rows"))
-    latest = F.max_by(
-        F.struct("load_timestamp", "records_loaded", "status"), F.struct("load_timestamp", "id")
+    readings in the fact table.
+
+    The three tables are tagged and unioned (only the columns used), so the whole report is a
+    single aggregation.
+    """
+    null_ts = F.lit(None).cast("timestamp_ntz")
+    null_load = F.lit(None).cast("struct<load_timestamp:timestamp_ntz,records_loaded:bigint,status:string>")
+    null_key = F.lit(None).cast("struct<load_timestamp:timestamp_ntz,id:bigint>")
+    parts = [
+        facts.select(F.lit("fact").alias("t"), F.col("dt_datetime").alias("reading"),
+                     null_load.alias("load"), null_key.alias("load_key")),
+        dimension.select(F.lit("city").alias("t"), null_ts.alias("reading"),
+                         null_load.alias("load"), null_key.alias("load_key")),
+        history.select(
+            F.lit("load").alias("t"), null_ts.alias("reading"),
+            F.struct("load_timestamp", F.col("records_loaded").cast("bigint").alias("records_loaded"), "status").alias("load"),
+            F.struct("load_timestamp", F.col("id").cast("bigint").alias("id")).alias("load_key"),
+        ),
+    ]
+    tagged = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    one = tagged.agg(
+        F.count_if(F.col("t") == "fact").alias("fact_rows"),
+        F.count_if(F.col("t") == "city").alias("city_rows"),
+        F.count_if(F.col("t") == "load").alias("load_rows"),
+        F.max_by("load", "load_key").alias("latest"),
+        F.min("reading").alias("earliest_reading"),
+        F.max("reading").alias("latest_reading"),
     )
-    load_part = history.agg(F.count(F.lit(1)).alias("load_rows"), latest.alias("latest"))
-    # Each side is a global aggregate of exactly one row, so the joins pair single rows.
-    one = fact_part.join(city_part, how="cross").join(load_part, how="cross")
     return one.select(
         "fact_rows",
         "city_rows",
@@ -254,12 +269,18 @@ def raw_schema_profile(raw: DataFrame) -> DataFrame:
             )
         )
     )
-    typed = occurrences.select(
-        "row_id", "path", kind_of_type(F.schema_of_variant("value")).alias("json_type")
+    def typed(df):
+        return df.select("row_id", "path", kind_of_type(F.schema_of_variant("value")).alias("json_type"))
+
+    # Keys are unique within an object, so only keys of array elements can occur more than
+    # once in a record; only those go through de-duplication before counting.
+    array_paths = in_arrays.select(
+        "row_id", F.concat(F.col("parent"), F.lit("[]."), F.col("key")).alias("path"), "value"
     )
-    # Keys are unique within an object, so only array elements can repeat a (row, path, type).
+    once = typed(occurrences.filter(~F.col("path").contains("[]."))).select("path", "json_type")
+    per_record = typed(array_paths).dropDuplicates(["row_id", "path", "json_type"]).select("path", "json_type")
     return (
-        typed.dropDuplicates(["row_id", "path", "json_type"])
+        once.unionByName(per_record)
         .groupBy("path", "json_type")
         .agg(F.count(F.lit(1)).alias("records"))
     )

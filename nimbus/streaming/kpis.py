@@ -36,19 +36,33 @@ def partial_kpis(facts: DataFrame) -> DataFrame:
 
 
 def combine_kpis(partials: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
-    """The KPI row from per-batch partials and per-batch distinct names and codes."""
-    totals = partials.agg(
+    """The KPI row from per-batch partials and per-batch distinct names and codes, as one
+    aggregation over their tagged union."""
+    null_d = F.lit(None).cast("double")
+    null_l = F.lit(None).cast("bigint")
+    null_s = F.lit(None).cast("string")
+    numeric = ["temp_n", "temp_sum", "temp_max", "temp_min", "hum_n", "hum_sum", "wind_n", "wind_sum", "raining"]
+
+    def shaped(df, city, country):
+        cols = [F.col(c) if c in df.columns else (null_l if c.endswith(("_n", "raining")) else null_d).alias(c) for c in numeric]
+        return df.select(*[c.alias(n) if not isinstance(c, str) else c for c, n in zip(cols, numeric)],
+                         city.alias("city_name"), country.alias("country_code"))
+
+    union = (
+        shaped(partials, null_s, null_s)
+        .unionByName(shaped(cities, F.col("city_name"), null_s))
+        .unionByName(shaped(countries, null_s, F.col("country_code")))
+    )
+    totals = union.agg(
+        F.count_distinct("city_name").alias("total_cities"),
+        F.count_distinct("country_code").alias("total_countries"),
         F.sum("temp_sum").alias("ts"), F.sum("temp_n").alias("tn"),
         F.max("temp_max").alias("max_temperature"), F.min("temp_min").alias("min_temperature"),
         F.sum("hum_sum").alias("hs"), F.sum("hum_n").alias("hn"),
         F.sum("wind_sum").alias("ws"), F.sum("wind_n").alias("wn"),
         F.coalesce(F.sum("raining"), F.lit(0)).alias("cities_with_rain"),
     )
-    city_count = cities.agg(F.count_distinct("city_name").alias("total_cities"))
-    country_count = countries.agg(F.count_distinct("country_code").alias("total_countries"))
-    # Three global aggregates: one row each.
-    one = city_count.crossJoin(country_count).crossJoin(totals)
-    return one.select(
+    return totals.select(
         "total_cities",
         "total_countries",
         F.when(F.col("tn") > 0, F.col("ts") / F.col("tn")).alias("avg_temperature"),

@@ -141,3 +141,58 @@ def test_precipitation_flags_and_severity(spark):
     assert heat["heat_index_diff"] == 3.539999999999999
     ts = fields.parse_extracted_at(raw).filter(F.col("record_index") == 0).first()
     assert str(ts["extracted_at_datetime"]) == "2026-01-08 17:25:21.115461"
+
+
+def _json_type(v):
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    if v is None:
+        return "null"
+    return "integer" if isinstance(v, int) else "number"
+
+
+def brute_force_profile(payloads):
+    from collections import Counter
+
+    counts = Counter()
+    for p in payloads:
+        doc = oracle.parse(p)
+        if not isinstance(doc, dict):
+            continue
+        seen = set()
+        for k, v in doc.items():
+            seen.add((k, _json_type(v)))
+            if isinstance(v, dict):
+                for k2, v2 in v.items():
+                    seen.add((f"{k}.{k2}", _json_type(v2)))
+            elif isinstance(v, list):
+                for item in v:
+                    if isinstance(item, dict):
+                        for k2, v2 in item.items():
+                            seen.add((f"{k}[].{k2}", _json_type(v2)))
+        counts.update(seen)
+    return dict(counts)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_raw_schema_profile_matches_plain_python(spark, tables, name):
+    from nimbus.operators.profiles import raw_schema_profile
+
+    raw = read_table(spark, tables[name], "raw_readings")
+    got = {(r["path"], r["json_type"]): r["records"] for r in raw_schema_profile(raw).collect()}
+    want = brute_force_profile([r["payload"] for r in raw.collect()])
+    assert got == want
+
+
+def test_profile_edge_cases(spark):
+    from nimbus.operators.profiles import raw_schema_profile
+
+    raw = raw_frame(spark, ODD_PAYLOADS)
+    got = {(r["path"], r["json_type"]): r["records"] for r in raw_schema_profile(raw).collect()}
+    assert got == brute_force_profile(ODD_PAYLOADS)
