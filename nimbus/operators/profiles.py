@@ -152,18 +152,19 @@ def approx_numeric_quartiles(facts: DataFrame, relative_error: float = 0.001) ->
     ).orderBy(order[F.col("column_name")])
 
 
-def approx_distinct_cities(facts: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per known country: exact rows and a HyperLogLog++ estimate of distinct city ids.
+def approx_distinct_cities(facts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per known country: exact rows and an estimate of distinct city ids from a mergeable
+    HLL sketch (Apache DataSketches).
 
-    HyperLogLog++ counts small cardinalities exactly (sparse mode), so groups of up to about a
-    hundred cities come out exact.
+    Small sketches keep their hashed values in list and set modes, so groups of up to
+    thousands of cities are counted exactly (up to 26-bit hash collisions); larger groups use
+    the HLL estimate, with a relative error of about 0.8% at the default size.
     """
     known = facts.filter(F.col("country_code").isNotNull())
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("city_id", lg_config_k))
     return known.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.greatest(F.approx_count_distinct("city_id", relative_sd), F.lit(1))
-        .cast("bigint")
-        .alias("approx_cities"),
+        F.greatest(estimate, F.lit(1)).cast("bigint").alias("approx_cities"),
     )
 
 

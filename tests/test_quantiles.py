@@ -61,3 +61,12 @@ def test_approx_distinct_small_groups_exact(spark, tables):
     )
     for r in exact:
         assert got[r["country_code"]] == r["n"]
+
+
+def test_approx_distinct_large_group_within_tolerance(spark):
+    # Invented ids: one country with 50,000 cities, another with 100.
+    big = spark.range(50_000).select(F.lit("AA").alias("country_code"), F.col("id").alias("city_id"))
+    small = spark.range(100).select(F.lit("BB").alias("country_code"), (F.col("id") * 7919).alias("city_id"))
+    got = {r["country_code"]: r["approx_cities"] for r in profiles.approx_distinct_cities(big.unionByName(small)).collect()}
+    assert abs(got["AA"] - 50_000) <= 0.05 * 50_000
+    assert got["BB"] == 100

@@ -86,6 +86,8 @@ def test_missing_values_and_load_statistics(spark, tables, base):
         read_table(spark, folder, "load_history"),
     ).toPandas()
     assert _rows(stats) == _rows(con.execute(profiles.LOAD_STATISTICS_SQL).df())
+    report = analytics.analytics_report(read_table(spark, folder, "weather_fact")).toPandas()
+    assert _rows(report) == _rows(con.execute(analytics.ANALYTICS_REPORT_SQL).df())
     tables_ = {t: read_table(spark, folder, t) for t in TABLES}
     adhoc = analytics.adhoc_sql(spark, tables_, analytics.ADHOC_EXAMPLE_SQL).toPandas()
     assert _rows(adhoc) == _rows(con.execute(analytics.ADHOC_EXAMPLE_SQL).df())
