@@ -99,40 +99,7 @@ def select_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def _text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
-
-
-def as_double(value: Column, kind: Column) -> Column:
-    """A JSON number, or a string in JSON number syntax, by value; null for anything else.
-
-    Non-finite values (the NaN and Infinity tokens) give null.
-    """
-    raw = (
-        F.when(kind.isin("integer", "number"), F.try_variant_get(value, "$", "double"))
-        .when((kind == "string") & _text(value).rlike(JSON_NUMBER), _text(value).cast("double"))
-    )
-    return F.when(~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf"))), raw)
-
-
-def as_integral(value: Column, kind: Column, type_name: str) -> Column:
-    """An integral JSON number (or numeric string) that fits ``type_name``; null otherwise."""
-    number = (
-        F.when(kind.isin("integer", "number"), F.try_variant_get(value, "$", "decimal(38,10)"))
-        .when(
-            (kind == "string") & _text(value).rlike(JSON_NUMBER),
-            _text(value).try_cast("decimal(38,10)"),
-        )
-    )
-    return F.when(number == F.floor(number), number.try_cast(type_name))
-
-
-def as_text(value: Column, kind: Column) -> Column:
-    """A JSON string, exactly; null for any other kind of value."""
-    return F.when(kind == "string", _text(value))
-
-
-# SQL-text forms of the helpers above. A projection over many JSON paths is submitted as one
+# SQL-text forms of typed field access. A projection over many JSON paths is submitted as one
 # ``selectExpr`` call instead of hundreds of Column constructions.
 
 

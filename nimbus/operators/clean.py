@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions import weather as W
-from nimbus.schemas import ENRICHED_COLUMNS, FLAT_NAMES, PROCESSED_NAMES, TIME_COLUMNS
+from nimbus.schemas import ENRICHED_COLUMNS, FLAT_NAMES, PROCESSED_NAMES
 
 DEDUP_KEYS = ["city_id", "extracted_at"]
 
@@ -93,5 +93,3 @@ def clean_and_enrich(flat: DataFrame) -> DataFrame:
     lineage = [c for c in flat.columns if c not in FLAT_NAMES and c != "lacks_critical"]
     return enriched.select(*lineage, *PROCESSED_NAMES)
 
-
-TIME_NAMES = [name for name, _ in TIME_COLUMNS]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nimbus.operators.flatten import LINEAGE, parse_payloads
+from nimbus.operators.flatten import parse_payloads
 from nimbus.operators.reports import fact_rows
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

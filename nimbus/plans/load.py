@@ -34,7 +34,6 @@ from nimbus.schemas import (
     FACT_SCHEMA,
     LOAD_HISTORY_NAMES,
     LOAD_HISTORY_SCHEMA,
-    PROCESSED_NAMES,
 )
 from nimbus.sources.landing import batch_landing_times
 from nimbus.sources.tables import table_path
@@ -42,12 +41,6 @@ from nimbus.sources.tables import table_path
 STATUS_SCHEMA = "source_file string, records_loaded bigint, status string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _children(spark: SparkSession, path: str) -> list:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

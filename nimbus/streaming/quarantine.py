@@ -1,7 +1,6 @@
 """Continuous quarantine of corrupt run-record files as new files appear."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nimbus.operators.runs import corrupt_run_files
 from nimbus.plans.load import _children
