@@ -23,6 +23,11 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     ).cast("timestamp_ntz")
 
 
+def instant_as_utc(instant: Column) -> Column:
+    """An instant (TIMESTAMP) as the zoneless UTC wall-clock time, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH)).cast("timestamp_ntz")
+
+
 def parse_local_datetime(text: Column) -> Column:
     """Read yyyy-MM-ddTHH:mm:ss[.ffffff] as a zoneless timestamp; null for any other text."""
     return F.when(

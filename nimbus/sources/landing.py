@@ -7,6 +7,8 @@ payload comes back character for character even when it is not valid JSON or hol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.functions.weather import instant_as_utc
+
 LANDED_SCHEMA = "record_index int, landed_at timestamp_ntz, payload string, source_file string"
 
 
@@ -29,7 +31,7 @@ def write_raw_json(raw: DataFrame, landing_dir: str, mode: str = "append") -> No
 def landed_records(landed: DataFrame) -> DataFrame:
     """source_file, record_index, landed_at (as written, else the file's modification time)
     and payload of records read from the landing folder, in batch or as a stream."""
-    arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    arrived = instant_as_utc(F.col("_metadata.file_modification_time"))
     return landed.select(
         "source_file",
         "record_index",

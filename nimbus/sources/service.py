@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.json import allow_duplicate_keys, document_kind, json_kind, parse_json_text
+from nimbus.functions.weather import instant_as_utc
 
 REPLY_SCHEMA = (
     "target_id bigint, target_name string, requested_at timestamp_ntz, status_code int, "
@@ -167,7 +168,7 @@ def accepted_records(replies: DataFrame, batch_name: str, source: str = "weather
     return ok.select(
         F.lit(batch_name).alias("source_file"),
         (F.col("response_id") - F.lit(first_id)).cast("int").alias("record_index"),
-        F.current_timestamp().cast("timestamp_ntz").alias("landed_at"),
+        instant_as_utc(F.current_timestamp()).alias("landed_at"),
         payload.alias("payload"),
     )
 

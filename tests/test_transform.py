@@ -75,3 +75,23 @@ def test_run_transform_writes_outputs(spark, tables, scratch):
     assert info["records_written"] == spark.read.parquet(f"{scratch}/processed").count()
     assert info["records_rejected"] == spark.read.parquet(f"{scratch}/rejects").count()
     assert spark.read.parquet(f"{scratch}/quality").count() == 1
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tables):
+    raw = read_table(spark, tables["odd"], "raw_readings")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = transform_batch(raw).collect()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        far = transform_batch(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(map(repr, utc)) == sorted(map(repr, far))
+
+
+def test_result_does_not_depend_on_partitioning(spark, tables):
+    raw = read_table(spark, tables["odd"], "raw_readings")
+    one = transform_batch(raw.coalesce(1)).collect()
+    many = transform_batch(raw.repartition(13)).collect()
+    assert sorted(map(repr, one)) == sorted(map(repr, many))
