@@ -111,9 +111,33 @@ class Warehouse:
         return path
 
     def next_id(self, table: DataFrame) -> int:
+        """One more than the largest id of ``table`` (a scan of its id column)."""
         top = table.agg(F.max("id")).first()[0]
         return (top or 0) + 1
 
+    def _marks(self, name: str) -> str:
+        return f"{self.root}/_id_marks/{name}"
+
+    def next_table_id(self, name: str, table: DataFrame, retrying: str | None = None) -> int:
+        """The first free id of a table, from the high-water marks loads leave behind; the mark
+        of the load ``retrying`` is ignored, so a retried load reuses its own ids. The table's
+        id column is scanned only before the first mark exists."""
+        marks = [
+            d for d in _children(self.spark, self._marks(name))
+            if d.startswith("load=") and d != f"load={retrying}"
+        ]
+        if not marks:
+            return self.next_id(table)
+        paths = [f"{self._marks(name)}/{d}" for d in marks]
+        top = self.spark.read.schema("max_id bigint").parquet(*paths).agg(F.max("max_id")).first()[0]
+        return (top or 0) + 1
+
+    def record_max_id(self, name: str, token: str, max_id: int) -> None:
+        """Leave a load's high-water mark for a table."""
+        self.spark.createDataFrame([(int(max_id),)], "max_id bigint").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self._marks(name)}/load={token}")
+
 
 def _file_assignments(processed: DataFrame, files: DataFrame) -> DataFrame:
     """Per (file, city): the name the file gives the city (from its first row)."""
@@ -286,14 +310,16 @@ def load_batches(
 
     snapshot = city_snapshot(good_rows, raw)
     warehouse.write_dimension(merge_city_dimension(dimension, snapshot, load_time))
-    append_facts(
-        warehouse.facts_path, good_rows, load_time, warehouse.next_id(warehouse.facts()), token
+    first_fact = warehouse.next_table_id("weather_fact", warehouse.facts(), retrying=token)
+    _, top_fact = append_facts(
+        warehouse.facts_path, good_rows, load_time, first_fact, token, with_max_id=True
     )
+    warehouse.record_max_id("weather_fact", token, top_fact if top_fact is not None else first_fact - 1)
 
     elapsed = time.monotonic() - started
+    first_audit = warehouse.next_table_id("load_history", warehouse.history(), retrying=token)
     audit = append_ids(
-        statuses.withColumn("one", F.lit(0)), warehouse.next_id(warehouse.history()),
-        "source_file", "one",
+        statuses.withColumn("one", F.lit(0)), first_audit, "source_file", "one",
     ).select(
         "id",
         F.lit(load_time).cast("timestamp_ntz").alias("load_timestamp"),
@@ -304,6 +330,8 @@ def load_batches(
         F.lit(float(elapsed)).alias("duration_seconds"),
     )
     audit.write.mode("overwrite").parquet(f"{warehouse.history_path}/load={token}")
+    files = statuses.count()
+    warehouse.record_max_id("load_history", token, first_audit + files - 1)
     return statuses.select("source_file", "records_loaded", "status")
 
 

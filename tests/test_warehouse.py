@@ -118,3 +118,16 @@ def test_prefix_offsets_are_dense(spark):
     for off, k in offsets:
         assert off == pos
         pos += n[k]
+
+
+def test_ids_stay_unique_across_loads_and_retries(spark, scratch):
+    house = Warehouse(spark, f"{scratch}/wh")
+    raw1 = raw_rows(spark, [("f1", T0, [payload(1, "A", "s1"), payload(2, "B", "s2")])])
+    raw2 = raw_rows(spark, [("f2", T1, [payload(3, "C", "s3")])])
+    load_batches(house, raw1, T1, load_token="run-b")
+    load_batches(house, raw2, T1, load_token="run-a")
+    load_batches(house, raw2, T1, load_token="run-a")
+    facts = house.facts()
+    assert facts.count() == 3 and facts.select("id").distinct().count() == 3
+    audit = house.history()
+    assert audit.count() == 2 and audit.select("id").distinct().count() == 2
