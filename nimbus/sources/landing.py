@@ -59,3 +59,37 @@ def latest_batch(raw: DataFrame) -> DataFrame:
     # ``newest`` is a global aggregate: exactly one row.
     chosen = raw.join(F.broadcast(newest), "source_file", "left_semi")
     return chosen.select("source_file", "record_index", "payload")
+
+
+def read_raw_json_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Raw batches stored as one JSON array per file (the service's original landing form).
+
+    One row per array element with source_file, record_index, landed_at (the file's
+    modification time) and payload (the element as JSON text). A file that is not a readable
+    JSON array gives one row with a null record_index and its whole text as payload, so it is
+    reported, not lost. Each file is read by one task, as a JSON array cannot be split; large
+    inputs should be landed as JSON Lines.
+    """
+    from nimbus.functions.json import allow_duplicate_keys, parse_json_text
+
+    allow_duplicate_keys(spark)
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        instant_as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("text"),
+        parse_json_text(F.col("value")).alias("doc"),
+    )
+    arrays = files.withColumn(
+        "is_array", F.coalesce(F.schema_of_variant("doc").startswith("ARRAY"), F.lit(False))
+    )
+    elements = spark.sql(
+        "SELECT a.source_file, CAST(e.pos AS INT) AS record_index, a.landed_at, "
+        "to_json(e.value) AS payload FROM {arrays} AS a, "
+        "LATERAL variant_explode(a.doc) e WHERE a.is_array",
+        arrays=arrays,
+    )
+    broken = arrays.filter(~F.col("is_array")).select(
+        "source_file", F.lit(None).cast("int").alias("record_index"), "landed_at",
+        F.col("text").alias("payload"),
+    )
+    return elements.unionByName(broken)

@@ -61,3 +61,26 @@ def test_unknown_format_writes_nothing(spark, tables, scratch):
     with pytest.raises(ValueError):
         processed.write_processed(batch, f"{scratch}/json_out", "json")
     assert not os.path.exists(f"{scratch}/json_out")
+
+
+def test_read_json_array_files(spark, scratch):
+    import json
+    import os
+
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    # Invented batch files: a good array, a truncated one, and an array with a non-object.
+    with open(os.path.join(folder, "weather_raw_1.json"), "w", encoding="utf-8") as f:
+        json.dump([{"id": 1, "name": "Hà Nội"}, {"id": 2, "name": "B"}], f, indent=2, ensure_ascii=False)
+    with open(os.path.join(folder, "weather_raw_2.json"), "w", encoding="utf-8") as f:
+        f.write('[{"id": 3, "name": "C"}, {"id"')
+    with open(os.path.join(folder, "weather_raw_3.json"), "w", encoding="utf-8") as f:
+        f.write('[5, {"id": 4}]')
+    rows = landing.read_raw_json_arrays(spark, folder).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(os.path.basename(r["source_file"]), []).append(r)
+    first = sorted(by_file["weather_raw_1.json"], key=lambda r: r["record_index"])
+    assert [json.loads(r["payload"])["name"] for r in first] == ["Hà Nội", "B"]
+    assert [r["record_index"] for r in by_file["weather_raw_2.json"]] == [None]
+    assert sorted(r["payload"] for r in by_file["weather_raw_3.json"]) == ["5", '{"id":4}']
