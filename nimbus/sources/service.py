@@ -181,3 +181,28 @@ def response_outcomes(replies: DataFrame) -> DataFrame:
     return counted.withColumn("share_percent", F.col("responses") / total * 100)
 
 
+
+
+# DuckDB statements of the reply classification and the outcome shares, over a view named
+# api_responses. The body is only inspected once it is known to be valid JSON.
+_CLASSIFIED_REPLIES_SQL = """r AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM api_responses),
+v AS (SELECT *, status_code = 200 AND coalesce(json_type(jb) = 'OBJECT', false) AS ok FROM r),
+c AS (SELECT *, CASE WHEN ok THEN 'ok'
+       WHEN status_code = 200 THEN 'bad_body'
+       WHEN status_code = 404 THEN 'not_found'
+       WHEN status_code = 429 THEN 'rate_limited'
+       WHEN status_code IS NOT NULL THEN 'http_error'
+       WHEN lower(trim(error)) = 'timeout' THEN 'timeout'
+       ELSE 'request_error' END AS outcome FROM v)"""
+
+ACCEPT_RESPONSES_SQL = f"""WITH {_CLASSIFIED_REPLIES_SQL}
+SELECT response_id, target_name, outcome,
+  CASE WHEN ok AND json_type(jb, '$.id') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(jb, '$.id') AS BIGINT) END AS city_id,
+  CASE WHEN ok AND json_type(jb, '$.name') = 'VARCHAR' THEN json_extract_string(jb, '$.name') END AS city_name,
+  CASE WHEN ok THEN requested_at END AS extracted_at
+FROM c"""
+
+RESPONSE_OUTCOMES_SQL = f"""WITH {_CLASSIFIED_REPLIES_SQL}
+SELECT outcome, count(*) AS responses, count(*) / sum(count(*)) OVER () * 100 AS share_percent
+FROM c GROUP BY outcome"""

@@ -1,5 +1,7 @@
 import datetime
 
+import pytest
+
 from nimbus.sources import service
 
 T = datetime.datetime(2026, 3, 1, 12, 0, 0)
@@ -55,3 +57,22 @@ def test_fetch_with_injected_transport(spark):
     by_name = {r["target_name"]: r for r in out}
     assert set(by_name) == {"Hanoi", "Ghost"}
     assert by_name["Hanoi"]["status_code"] == 200 and by_name["Ghost"]["error"].startswith("request error")
+
+
+@pytest.mark.parametrize("base", ["odd", "sf0.01"])
+def test_classification_matches_sql(spark, tables, base):
+    import duckdb
+
+    from nimbus.sources.tables import read_table
+
+    from .test_reports import _rows
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW api_responses AS SELECT * FROM '{tables[base]}/api_responses.parquet'")
+    replies = read_table(spark, tables[base], "api_responses")
+    for frame, sql in [(service.accept_responses(replies), service.ACCEPT_RESPONSES_SQL),
+                       (service.response_outcomes(replies), service.RESPONSE_OUTCOMES_SQL)]:
+        got = frame.toPandas()
+        want = con.execute(sql).df()
+        assert list(got.columns) == list(want.columns)
+        assert _rows(got) == _rows(want)
