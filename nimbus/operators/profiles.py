@@ -285,3 +285,24 @@ def raw_schema_profile(raw: DataFrame) -> DataFrame:
         .groupBy("path", "json_type")
         .agg(F.count(F.lit(1)).alias("records"))
     )
+
+
+def numeric_stats_sql(columns: list) -> str:
+    """DuckDB statement of :func:`numeric_stats` over a view named weather_fact, for a table
+    with these (name, type) columns."""
+    parts = []
+    for name, kind in columns:
+        if kind in ("int", "bigint", "double"):
+            value = f"CASE WHEN isnan(CAST({name} AS DOUBLE)) THEN NULL ELSE CAST({name} AS DOUBLE) END"
+            std = "stddev_samp(v)"
+        elif kind in ("timestamp_ntz", "timestamp"):
+            value = f"epoch({name})"
+            std = "CAST(NULL AS DOUBLE)"
+        else:
+            continue
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(v) AS count, avg(v) AS mean, {std} AS std, "
+            f"min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, "
+            f"quantile_cont(v, 0.75) AS p75, max(v) AS max FROM (SELECT {value} AS v FROM weather_fact)"
+        )
+    return "\nUNION ALL ".join(parts)

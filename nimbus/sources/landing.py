@@ -93,3 +93,13 @@ def read_raw_json_arrays(spark: SparkSession, path: str) -> DataFrame:
         F.col("text").alias("payload"),
     )
     return elements.unionByName(broken)
+
+
+# DuckDB statements over a view named raw_readings: what a landing round trip returns, and the
+# records of the most recently landed file.
+WRITE_RAW_JSON_SQL = "SELECT source_file, record_index, payload FROM raw_readings"
+
+LATEST_BATCH_SQL = """WITH files AS (SELECT source_file, max(landed_at) AS file_landed_at
+  FROM raw_readings GROUP BY source_file),
+newest AS (SELECT source_file FROM files ORDER BY file_landed_at DESC, source_file DESC LIMIT 1)
+SELECT r.source_file, r.record_index, r.payload FROM raw_readings r JOIN newest USING (source_file)"""
