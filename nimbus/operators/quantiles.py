@@ -5,15 +5,17 @@ each wanted rank is found by narrowing a value range instead: a round counts the
 current range in equal-width buckets (a partial-aggregated ``groupBy``), keeps the bucket holding
 the rank and continues inside it, until the bucket holds a single distinct value. Each round
 reads the data once and returns one row per wanted rank, so neither the driver nor any task
-ever holds a column's values. Typical data needs two or three rounds.
+ever holds a column's values. Typical data needs two or three rounds; the values being
+searched are kept (memory, spilling to disk) between rounds.
 """
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS = 512
+_BUCKETS = 4096
 _MAX_ROUNDS = 64
 
 
@@ -24,8 +26,10 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: list) -> DataF
     non-null value are absent.
     """
     spark = long.sparkSession
-    known = long.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).filter(
-        F.col("v").isNotNull()
+    known = (
+        long.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v"))
+        .filter(F.col("v").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     stats = known.groupBy("k").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
@@ -77,6 +81,7 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: list) -> DataF
                 t["lo"], t["hi"] = row["bmin"], row["bmax"]
                 t["below"] = t["below"] + row["cum_before"]
 
+    known.unpersist()
     result = {}
     for k, qi, (r0, r1), frac in wanted:
         v0 = targets[(k, r0)]["value"]
