@@ -206,3 +206,12 @@ FROM c"""
 RESPONSE_OUTCOMES_SQL = f"""WITH {_CLASSIFIED_REPLIES_SQL}
 SELECT outcome, count(*) AS responses, count(*) / sum(count(*)) OVER () * 100 AS share_percent
 FROM c GROUP BY outcome"""
+
+# DuckDB statement of the replies a fetch of the enabled poll targets receives, over views named
+# poll_targets and api_responses.
+REPLAYED_OBSERVATIONS_SQL = """WITH t AS (
+  SELECT target_id, regexp_replace(trim(target_name), '\\s+', ' ', 'g') AS name
+  FROM poll_targets WHERE coalesce(enabled, false)),
+polls AS (SELECT min(target_id) AS target_id FROM t WHERE name <> '' GROUP BY lower(name))
+SELECT response_id, target_id, target_name, requested_at, status_code, error, body, elapsed_ms
+FROM api_responses WHERE target_id IN (SELECT target_id FROM polls)"""
