@@ -17,7 +17,7 @@ def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.12g}")
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
