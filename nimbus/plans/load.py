@@ -35,6 +35,7 @@ from nimbus.schemas import (
     LOAD_HISTORY_NAMES,
     LOAD_HISTORY_SCHEMA,
 )
+from nimbus.session import shared_dir
 from nimbus.sources.landing import batch_landing_times
 from nimbus.sources.tables import table_path
 
@@ -300,6 +301,7 @@ def load_batches(
     caller has already transformed (and, for a stream, deduplicated) the batch.
     """
     started = time.monotonic()
+    shared_dir(raw.sparkSession)
     load_time = load_time or datetime.now(timezone.utc).replace(tzinfo=None)
     token = load_token or new_load_token()
     processed = (processed if processed is not None else processed_records(raw)).checkpoint()

@@ -6,10 +6,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, as named by ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    When the session names the folder but its context has no checkpoint folder yet, the
+    context is pointed at it, so ``DataFrame.checkpoint`` writes there too.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        context.setCheckpointDir(named)
+        folder = context.getCheckpointDir() or named
     return folder.rstrip("/")
 
 

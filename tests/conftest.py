@@ -22,8 +22,9 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="nimbus-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        folder = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(
+            prefix="nimbus-test-checkpoint-"
+        )
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
