@@ -6,7 +6,6 @@ budget. Recorded replies (from live fetches or an archive) are then classified w
 expressions.
 """
 
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -155,15 +154,15 @@ def accepted_records(replies: DataFrame, batch_name: str, source: str = "weather
     landed_at and payload."""
     ok = classified_replies(replies).filter(F.col("outcome") == "ok")
     stamp = F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    extra = F.concat(
-        F.lit('"extracted_at":'), F.to_json(F.array(stamp)).substr(F.lit(2), F.length(F.to_json(F.array(stamp))) - 2),
-        F.lit(',"extraction_source":'), F.lit(json.dumps(source)),
-    )
-    body = F.trim("body")
-    empty = body.rlike(r"^\{\s*\}$")
-    payload = F.when(empty, F.concat(F.lit("{"), extra, F.lit("}"))).otherwise(
-        F.concat(F.regexp_replace(body, r"\}$", ""), F.lit(","), extra, F.lit("}"))
+    # '"extracted_at":"...","extraction_source":"..."}' spliced in before the body's last brace.
+    members = F.expr("substring(stamp_json, 2)")
+    body = F.regexp_replace(F.trim("body"), r"\}\s*$", "")
+    empty = body.rlike(r"^\{\s*$")
+    ok = ok.withColumn(
+        "stamp_json",
+        F.to_json(F.struct(stamp.alias("extracted_at"), F.lit(source).alias("extraction_source"))),
     )
+    payload = F.when(empty, F.concat(body, members)).otherwise(F.concat(body, F.lit(","), members))
     first_id = ok.agg(F.min("response_id")).first()[0] or 0
     return ok.select(
         F.lit(batch_name).alias("source_file"),

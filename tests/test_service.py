@@ -76,3 +76,13 @@ def test_classification_matches_sql(spark, tables, base):
         want = con.execute(sql).df()
         assert list(got.columns) == list(want.columns)
         assert _rows(got) == _rows(want)
+
+
+def test_empty_body_is_stamped(spark):
+    import json
+
+    # An invented reply whose body is an empty object.
+    rows = [(1, 10, "X", T, 200, None, " { } ", 5)]
+    df = spark.createDataFrame(rows, replies(spark).schema)
+    doc = json.loads(service.accepted_records(df, "landing/b.json").first()["payload"])
+    assert set(doc) == {"extracted_at", "extraction_source"}
