@@ -63,7 +63,17 @@ def test_conform_tables_reports_rules(spark):
     }
 
 
-def test_sequential_name_rule(spark, scratch):
+@pytest.fixture(params=["driver", "spark"])
+def name_rule_path(request, monkeypatch):
+    """Run the one-name-per-city rule both on the driver and as Spark rounds."""
+    from nimbus.plans import load
+
+    if request.param == "spark":
+        monkeypatch.setattr(load, "DRIVER_REPLAY_LIMIT", -1)
+    return request.param
+
+
+def test_sequential_name_rule(spark, scratch, name_rule_path):
     # f1 names city 1 "A"; f2 gives "A" to city 2 while city 1 holds it -> fails;
     # f3 renames city 1 to "B"; f4 then gives "A" to city 2 -> loads.
     files = [
@@ -86,7 +96,7 @@ def test_sequential_name_rule(spark, scratch):
     assert len(history) == 5 and all(r["load_timestamp"] == T1 for r in history)
 
 
-def test_cascade_after_failed_rename(spark, scratch):
+def test_cascade_after_failed_rename(spark, scratch, name_rule_path):
     # f2 fails (city 2 cannot take "A"), so city 2 keeps "X" and f3 cannot give "X" to city 3.
     files = [
         ("f1", T0, [payload(1, "A", "s1"), payload(2, "X", "s2")]),
