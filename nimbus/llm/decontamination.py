@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,21 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) ->
         yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == k).collect()]
 
 
+def _marked(docs: DataFrame, carried: Column, text: str, benchmark: DataFrame, columns: tuple[str, str], width: int, block_bytes: int) -> DataFrame:
+    """``carried`` of every document beside its word counts, items found and text without hit passages."""
+    shared_dir(docs.sparkSession)
+    out = docs.select(
+        carried.alias("carried"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
+        F.expr("CAST(array() AS array<string>)").alias("item_ids"), F.expr("CAST(array() AS array<int>)").alias("hit_words"),
+    )
+    for k, items in enumerate(_blocks(benchmark, *columns, block_bytes)):
+        if k:
+            out = out.checkpoint()
+        out = out.mapInArrow(_marker(items, width), out.schema)
+    kinds = {"carried": out.schema["carried"].dataType, "n_words": T.LongType(), "n_hit": T.LongType(), "item_ids": T.ArrayType(T.StringType()), "clean_text": T.StringType()}
+    return out.mapInArrow(_without_hits, T.StructType([T.StructField(name, kind) for name, kind in kinds.items()]))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_id: str = "doc_id", text: str = "text",
     item_id: str = "item_id", item_text: str = "text", block_bytes: int = BLOCK_BYTES,
@@ -94,21 +109,18 @@ def find_leaks(
     Other columns are left out. The benchmark is read in blocks of ``block_bytes``, each a pass
     over the documents, so what is broadcast stays bounded however large the benchmark is.
     """
-    shared_dir(docs.sparkSession)
-    out = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.expr("CAST(array() AS array<string>)").alias("item_ids"), F.expr("CAST(array() AS array<int>)").alias("hit_words"),
-    )
-    for k, items in enumerate(_blocks(benchmark, item_id, item_text, block_bytes)):
-        if k:
-            out = out.checkpoint()
-        out = out.mapInArrow(_marker(items, width), out.schema)
-    spans = T.StructType([
-        T.StructField("doc_id", out.schema["doc_id"].dataType), T.StructField("n_words", T.LongType()),
-        T.StructField("n_hit", T.LongType()), T.StructField("item_ids", T.ArrayType(T.StringType())),
-        T.StructField("clean_text", T.StringType()),
-    ])
-    return out.mapInArrow(_without_hits, spans)
+    found = _marked(docs, F.col(doc_id), text, benchmark, (item_id, item_text), width, block_bytes)
+    return found.withColumnRenamed("carried", "doc_id")
+
+
+def remove_leaks(
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, text: str = "text",
+    item_id: str = "item_id", item_text: str = "text", block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows and columns of ``docs``, their texts without the passages that ``find_leaks`` finds."""
+    others = F.struct(F.lit(0).alias("_"), *(docs[c].alias(f"_{c}") for c in docs.columns if c != text))
+    found = _marked(docs, others, text, benchmark, (item_id, item_text), width, block_bytes)
+    return found.select(*(F.col("clean_text").alias(text) if c == text else F.col("carried")[f"_{c}"].alias(c) for c in docs.columns))
 
 
 def _marker(items: list[tuple], width: int):
@@ -141,7 +153,7 @@ def _without_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             texts = pa.array(clean, texts.type)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array(counts.astype(np.int64)), batch.column(3), texts],
-            names=["doc_id", "n_words", "n_hit", "item_ids", "clean_text"],
+            names=["carried", "n_words", "n_hit", "item_ids", "clean_text"],
         )
 
 

@@ -1,6 +1,6 @@
 import re
 
-from nimbus.llm.decontamination import find_leaks
+from nimbus.llm.decontamination import find_leaks, remove_leaks
 from tests.llm.samples import documents, texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -46,6 +46,15 @@ def test_equals_brute_force(spark):
             assert hits or row.clean_text == r.text
 
 
+def test_removal_keeps_other_columns(spark):
+    rows = texts()
+    docs, (_, table) = documents(spark, rows), benchmark(spark, rows)
+    clean = {r.doc_id: r.clean_text for r in find_leaks(docs, table).collect()}
+    got = remove_leaks(docs, table)
+    assert got.columns == docs.columns
+    assert sorted(got.collect(), key=lambda r: r.doc_id) == sorted((r.__class__(r.doc_id, clean[r.doc_id], *r[2:]) for r in docs.collect()), key=lambda r: r[0])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["one two"])
     none = spark.createDataFrame([], "item_id long, text string")
