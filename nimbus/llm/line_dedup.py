@@ -8,15 +8,15 @@ the edit is verified on the words.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.session import shared_dir
+from nimbus.session import new_work_dir
 from nimbus.sources.tables import read_table
 
 #: Shorter lines are never removed.
 MIN_WORDS = 3
 #: Lines from this many words on are also removed when one word differs.
 NEAR_WORDS = 10
-#: One edit leaves so many first or so many last words of a near-equal line alone.
-ANCHOR = 4
+#: Chosen lines are sent to every task while they take no more bytes than this; more are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -48,21 +48,46 @@ def _keys(words: Column) -> Column:
     )
 
 
+def _anchors(words: Column, n: Column) -> Column:
+    """Hashes of the first and last words that lines one edit apart have in common.
+
+    An edit leaves the first or the last ``2**k`` words alone when the shorter line has more than
+    twice as many; a line takes part as the shorter and as the longer one.
+    """
+    width = lambda size: F.call_function("shiftleft", F.lit(1), F.floor(F.log2((size - 1) / 2)).cast("int"))
+    ends = lambda size: [F.xxhash64(F.lit(0), F.slice(words, 1, width(size))), F.xxhash64(F.lit(1), F.slice(words, -width(size), width(size)))]
+    return F.when(n >= NEAR_WORDS, F.array_distinct(F.array(*ends(n), *ends(n - 1))))
+
+
 def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """``place`` of the distinct lines that are one edit away from an earlier one."""
-    long = distinct.where(F.col("n") >= NEAR_WORDS)
-    anchors = long.select("place", F.explode(F.array("head", "tail")).alias("anchor"))
+    """``digest`` of the distinct lines that are one edit away from an earlier one.
+
+    Only lines that share an anchor with another can be; the others emit no keys.
+    """
+    anchors = distinct.select(F.col("digest.a").alias("line_key"), F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("lines")).where("lines > 1")
-    places = anchors.join(shared, "anchor", "left_semi").select("place").distinct()
-    candidates = lines.where(F.col("n") >= NEAR_WORDS).select("place", "words").join(places, "place").checkpoint()
-    keys = candidates.select("place", F.explode(_keys(F.col("words"))).alias("k")).select("place", "k.*")
+    keys = anchors.join(shared, "anchor", "left_semi").select("line_key").distinct()
+    chosen = distinct.select("place", "digest", F.col("digest.a").alias("line_key")).join(keys, "line_key").drop("line_key").checkpoint()
+    small = chosen.count() * 80 <= BROADCAST_BYTES
+    numbered = (
+        lines.select("place", "content").join(F.broadcast(chosen) if small else chosen, "place")
+        .orderBy("place").select(F.monotonically_increasing_id().alias("number"), "digest", "content").checkpoint()
+    )
+    candidates = numbered.select("number", "digest", _words(F.col("content")).alias("words"))
+    keys = candidates.select("number", F.explode(_keys(F.col("words"))).alias("k")).select("number", "k.*")
     earliest = keys.groupBy("key").agg(
-        F.min(F.when(F.col("side") == 2, F.col("place"))).alias("whole"), F.min(F.when(F.col("side") != 2, F.col("place"))).alias("part"), F.count("*").alias("lines")
+        F.min(F.when(F.col("side") == 2, F.col("number"))).alias("whole"), F.min(F.when(F.col("side") != 2, F.col("number"))).alias("part"),
+        F.count("*").alias("lines"),
     ).where("lines > 1").drop("lines")
     other = F.when(F.col("side") == 1, F.col("whole")).otherwise(F.col("part"))
-    pairs = keys.join(earliest, "key").select("place", other.alias("other")).where("other < place").distinct()
-    others = candidates.select(F.col("place").alias("other"), F.col("words").alias("other_words"))
-    return pairs.join(others, "other").join(candidates, "place").where(one_edit_apart(F.col("words"), F.col("other_words"))).select("place").distinct()
+    pairs = keys.join(earliest, "key").select("number", other.alias("other")).where("other < number").distinct()
+    others = candidates.select(F.col("number").alias("other"), F.col("words").alias("other_words"))
+    near = pairs.join(others, "other").join(candidates, "number").where(one_edit_apart(F.col("words"), F.col("other_words")))
+    return near.select("digest").distinct()
+
+
+def _words(line: Column) -> Column:
+    return F.filter(F.split(line, r"\s+"), lambda x: x != "")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,38 +100,27 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Every document stays, if need be with empty text; null stays null. Rows with the same id and
     text count as one document and change alike; an id of null comes before all others.
     """
-    shared_dir(docs.sparkSession)
+    folder = new_work_dir(docs.sparkSession, "lines")
     own = F.xxhash64(F.col(doc_id), F.col(text))
-    lines = (
-        docs.select(F.col(doc_id).cast("long").alias("doc"), own.alias("own"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content"))
-        .withColumn("words", F.filter(F.split("content", r"\s+"), lambda x: x != ""))
-        .select(F.struct("doc", "own", "line").alias("place"), F.size("words").alias("n"), "words")
-    )
+    lines = docs.select(
+        F.col(doc_id).cast("long").alias("doc"), own.alias("own"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")
+    ).select(F.struct("doc", "own", "line").alias("place"), "content")
+    words, n = F.col("words"), F.size("words")
     digest = F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"))
-    marked = lines.select(
-        "place", "n", digest.alias("digest"), F.xxhash64(F.lit("head"), F.slice("words", 1, ANCHOR)).alias("head"),
-        F.when(F.col("n") >= ANCHOR, F.xxhash64(F.lit("tail"), F.slice("words", -ANCHOR, ANCHOR))).alias("tail"),
-    )
-    distinct = (
-        marked.where(F.col("n") >= MIN_WORDS).groupBy("digest")
-        .agg(F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("n", "head", "tail"))).checkpoint()
-    )
-    near = _near_copies(distinct, lines).withColumn("near", F.lit(True))
-    kept = distinct.join(near, "place", "left").where("near IS NULL").select("place", F.lit(True).alias("kept"))
-    return _rebuilt(docs, marked, kept, own, text)
-
-
-def _rebuilt(docs: DataFrame, marked: DataFrame, kept: DataFrame, own: Column, text: str) -> DataFrame:
-    """``docs`` with the short lines and those whose place is in ``kept``."""
-    flags = (
-        marked.select("place", (F.col("n") < MIN_WORDS).alias("short")).join(kept, "place", "left")
-        .groupBy(F.col("place.own").alias("line_owner"))
-        .agg(F.sort_array(F.collect_set(F.struct("place.line", (F.col("short") | F.col("kept").isNotNull()).alias("stays")))).alias("line_flags"))
+    (
+        lines.select("place", _words(F.col("content")).alias("words")).where(n >= MIN_WORDS)
+        .select("place", digest.alias("digest"), _anchors(words, n).alias("anchors"))
+        .groupBy("digest").agg(F.min("place").alias("place"), F.first("anchors").alias("anchors")).write.parquet(folder)
     )
-    stays = F.filter(F.split(F.col(text), "\n"), lambda x, i: F.get(flags["line_flags"], i).stays)
-    joined = docs.join(flags, own == flags["line_owner"], "left")
-    columns = [F.when(flags["line_flags"].isNotNull(), F.array_join(stays, "\n")).otherwise(docs[text]).alias(text) if c == text else docs[c] for c in docs.columns]
-    return joined.select(*columns)
+    distinct = docs.sparkSession.read.parquet(folder)
+    stay = distinct.select("digest", "place").join(_near_copies(distinct, lines), "digest", "left_anti")
+    kept = stay.groupBy(F.col("place.own").alias("line_owner")).agg(F.collect_set("place.line").alias("kept_lines"))
+    joined = docs.join(kept, own == kept["line_owner"], "left")
+    content = F.split(docs[text], "\n")
+    short = F.filter(F.transform(content, lambda x, i: F.when(F.size(_words(x)) < MIN_WORDS, i)), lambda i: i.isNotNull())
+    stays = F.sort_array(F.array_union(F.coalesce(kept["kept_lines"], F.array().cast("array<int>")), short))
+    rebuilt = F.array_join(F.transform(stays, lambda i: F.get(content, i)), "\n")
+    return joined.select(*(rebuilt.alias(text) if c == text else docs[c] for c in docs.columns))
 
 
 def document_lines(spark: SparkSession, tables: str) -> DataFrame:
