@@ -31,21 +31,23 @@ def one_edit_apart(a: Column, b: Column) -> Column:
     )
 
 
-def _keys(words: Column) -> Column:
-    """Keys under which lines one edit apart meet: an array of ``key`` and ``side``.
+def _keys(candidates: DataFrame) -> DataFrame:
+    """Keys under which lines one edit apart meet: ``number``, ``key`` and ``side``.
 
     The exclusive-or of word hashes, with one word's hash left out, stands for the other words. Lines
     with one word replaced meet when both leave that word out (side 0); a line with a word more
     meets the shorter one when it leaves that word out (side 1) and the other is whole (side 2).
     """
-    hashes = F.transform(words, lambda x: F.xxhash64(x))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
-    entry = lambda side, *parts: F.struct(F.xxhash64(*parts).alias("key"), F.lit(side).alias("side"))
-    return F.concat(
-        F.transform(hashes, lambda h, i: entry(0, whole.bitwiseXOR(h), F.size(words), i)),
-        F.transform(hashes, lambda h: entry(1, whole.bitwiseXOR(h), F.size(words) - 1)),
-        F.array(entry(2, whole, F.size(words))),
+    hashed = candidates.select("number", F.transform("words", lambda x: F.xxhash64(x)).alias("hashes"))
+    summed = hashed.select(
+        "number", F.size("hashes").alias("n"), F.aggregate("hashes", F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h)).alias("whole"),
+        F.concat("hashes", F.array(F.lit(0).cast("long"))).alias("hashes"),
     )
+    left_out = summed.select("number", "n", "whole", F.posexplode("hashes").alias("i", "hash"))
+    rest, n, i = F.col("whole").bitwiseXOR(F.col("hash")), F.col("n"), F.col("i")
+    entry = lambda side, *parts: F.struct(F.xxhash64(*parts).alias("key"), F.lit(side).alias("side"))
+    entries = F.when(i < n, F.array(entry(0, rest, n, i), entry(1, rest, n - 1))).otherwise(F.array(entry(2, rest, n)))
+    return left_out.select("number", F.inline(entries))
 
 
 def _anchors(words: Column, n: Column) -> Column:
@@ -74,7 +76,7 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         .orderBy("place").select(F.monotonically_increasing_id().alias("number"), "digest", "content").checkpoint()
     )
     candidates = numbered.select("number", "digest", _words(F.col("content")).alias("words"))
-    keys = candidates.select("number", F.explode(_keys(F.col("words"))).alias("k")).select("number", "k.*")
+    keys = _keys(candidates)
     earliest = keys.groupBy("key").agg(
         F.min(F.when(F.col("side") == 2, F.col("number"))).alias("whole"), F.min(F.when(F.col("side") != 2, F.col("number"))).alias("part"),
         F.count("*").alias("lines"),
@@ -87,13 +89,13 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"\s+"), lambda x: x != "")
+    return F.filter(F.split(line, " "), lambda x: x != "")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows and columns of ``docs``, their texts without lines that an earlier line repeats.
 
-    Lines end at a line feed; words at white space. Earlier means in a document with a smaller id, or
+    Lines end at a line feed, words at a space. Earlier means in a document with a smaller id, or
     higher up in the same one. A line of ``MIN_WORDS`` words or more goes when an earlier one has the
     same words; from ``NEAR_WORDS`` words on, also when an earlier one is one inserted, deleted or
     replaced word away. What counts is the input, so removed lines still remove later ones.
@@ -116,8 +118,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     stay = distinct.select("digest", "place").join(_near_copies(distinct, lines), "digest", "left_anti")
     kept = stay.groupBy(F.col("place.own").alias("line_owner")).agg(F.collect_set("place.line").alias("kept_lines"))
     joined = docs.join(kept, own == kept["line_owner"], "left")
-    content = F.split(docs[text], "\n")
-    short = F.filter(F.transform(content, lambda x, i: F.when(F.size(_words(x)) < MIN_WORDS, i)), lambda i: i.isNotNull())
+    content, enough = F.split(docs[text], "\n"), " +".join(["[^ ]+"] * (MIN_WORDS - 1) + ["[^ ]"])
+    short = F.filter(F.transform(content, lambda x, i: F.when(~x.rlike(enough), i)), lambda i: i.isNotNull())
     stays = F.sort_array(F.array_union(F.coalesce(kept["kept_lines"], F.array().cast("array<int>")), short))
     rebuilt = F.array_join(F.transform(stays, lambda i: F.get(content, i)), "\n")
     return joined.select(*(rebuilt.alias(text) if c == text else docs[c] for c in docs.columns))

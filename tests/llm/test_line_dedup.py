@@ -12,7 +12,7 @@ def apart(a, b):
 
 
 def expected(rows):
-    lines = [(doc_id, k, line.split()) for doc_id, text in sorted(rows) for k, line in enumerate((text or "").split("\n"))]
+    lines = [(doc_id, k, [x for x in line.split(" ") if x]) for doc_id, text in sorted(rows) for k, line in enumerate((text or "").split("\n"))]
     gone = {
         (d, k) for n, (d, k, x) in enumerate(lines) if len(x) >= MIN_WORDS
         and any(x == y or min(len(x), len(y)) >= NEAR_WORDS and apart(x, y) for _, _, y in lines[:n])
