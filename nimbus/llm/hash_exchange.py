@@ -26,10 +26,16 @@ def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_
     cuts = chosen.agg(F.percentile_approx("doc_id", [k / count for k in range(1, count)] or [0.5], F.lit(100_000))).first()[0] or []
     splits = [-float("inf"), *sorted({float(c) for c in cuts if count > 1}), float("inf")]
     if len(splits) == 2:
-        return chosen.withColumn("block", F.lit(0)), count
+        return chosen.withColumn("block", F.lit(0)).repartition(count, "block"), count
     place = Bucketizer(splits=splits, inputCol="place", outputCol="block")
     placed = place.transform(chosen.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))))
-    return placed.select("doc_id", "text", F.col("block").cast("int").alias("block")), count
+    return placed.select("doc_id", "text", F.col("block").cast("int").alias("block")).repartition(count, "block"), count
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in rising order."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]]
 
 
 def bucket_slices(hashes: np.ndarray, buckets: int, bits: int = 64) -> Iterator[tuple[int, slice]]:

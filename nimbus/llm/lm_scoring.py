@@ -98,7 +98,7 @@ def score_documents(
     """
     blocks, buckets = x.in_blocks(docs, doc_id, text, block_bytes)
     sent = blocks.groupBy("block").applyInArrow(_count(order, buckets), "bucket int, block int, hashes binary, counts binary")
-    answers = sent.groupBy("bucket").applyInArrow(_total, "block int, bucket int, totals binary")
+    answers = sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_total, "block int, bucket int, totals binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(order, buckets, backoff), "doc_id long, n_words long, log_score double, mean_log_score double"
     )

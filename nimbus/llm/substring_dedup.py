@@ -30,7 +30,7 @@ def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _send(width: int, buckets: int):
     def send(block: pa.Table) -> pa.Table:
-        hashes = np.unique(_windows(block["text"], width)[2])
+        hashes = x.distinct(_windows(block["text"], width)[2])
         rows = [(k, block["block"][0].as_py(), x.pack(hashes[part], rising=True)) for k, part in x.bucket_slices(hashes, buckets)]
         columns = zip(*rows) if rows else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()))], ["bucket", "block", "hashes"])
@@ -94,7 +94,7 @@ def remove_repeated_passages(
     """
     blocks, buckets = x.in_blocks(docs, doc_id, text, block_bytes)
     sent = blocks.groupBy("block").applyInArrow(_send(width, buckets), "bucket int, block int, hashes binary")
-    answers = sent.groupBy("bucket").applyInArrow(_answer, "block int, bucket int, seen binary")
+    answers = sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_answer, "block int, bucket int, seen binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(width, buckets), RESULT)
 
 
