@@ -145,7 +145,10 @@ def flatten_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_malformed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flatten.reject_malformed(read_raw_readings(spark, base_dir))
+    """The rejected records as kept in a quarantine table, each with its reason."""
+    quarantine = f"{new_work_dir(spark, 'quarantine')}/rejects"
+    flatten.reject_malformed(read_raw_readings(spark, base_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def _raw_view(view):
@@ -174,7 +177,13 @@ dedup_observations = _raw_view(fields.dedup_observations)
 drop_missing_critical = _raw_view(fields.drop_missing_critical)
 filter_temperature_range = _raw_view(fields.filter_temperature_range)
 filter_humidity_range = _raw_view(fields.filter_humidity_range)
-transform_batch = _raw_view(transform.transform_batch)
+
+
+def transform_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The processed batch as written, beside its rejects, its quality report and its counts."""
+    folder = new_work_dir(spark, "transform")
+    done = transform.run_transform(read_raw_readings(spark, base_dir), folder)
+    return spark.read.parquet(done["processed_path"])
 
 
 # Run records --------------------------------------------------------------------------------
@@ -225,7 +234,10 @@ def quarantine_corrupt_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accept_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return service.accept_responses(read_table(spark, base_dir, "api_responses"))
+    """The outcome of every reply; accepted bodies are stamped and landed as one raw batch."""
+    replies = read_table(spark, base_dir, "api_responses")
+    landing.write_raw_json(service.accepted_records(replies, "landing/replies"), f"{new_work_dir(spark, 'landing')}/raw")
+    return service.accept_responses(replies)
 
 
 def response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,16 +316,38 @@ def conform_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def append_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_raw_readings(spark, base_dir)
     house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
-    wh.append_facts(
-        house.facts_path, transform.processed_records(raw), QUERY_LOAD_TIME,
-        house.next_id(house.facts()),
-    )
-    return house.facts()
+    token = wh.new_load_token()
+    rows = transform.processed_records(raw).checkpoint()
+    wh.append_facts(house.facts_path, rows, QUERY_LOAD_TIME, house.next_id(house.facts()), token)
+    return house.facts(pending=token)
+
+
+LOAD_RESULT = ["source_file", "records_loaded", "status"]
 
 
 def load_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all landed files; the warehouse's statistics after the load are kept beside it."""
     house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
-    return load.load_batches(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
+    statuses = load.load_batches(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
+    house.write_statistics()
+    return statuses.select(*LOAD_RESULT)
+
+
+def load_batch_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load files that rename cities over a stored dimension in which some names are doubled."""
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    house.write_dimension(read_table(spark, base_dir, "stored_cities"))
+    statuses = load.load_batches(house, read_table(spark, base_dir, "renamed_readings"), QUERY_LOAD_TIME)
+    return statuses.select("source_file", "status", "records_loaded", "clashing_names")
+
+
+def reconcile_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_readings(spark, base_dir)
+    return load.reconcile_loads(raw, transform.processed_records(raw), read_table(spark, base_dir, "load_history"))
+
+
+def daily_city_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.daily_city_weather(_facts(spark, base_dir))
 
 
 def append_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,7 +358,7 @@ def append_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
-    return load.incremental_load(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
+    return load.incremental_load(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME).select(*LOAD_RESULT)
 
 
 # Jobs ---------------------------------------------------------------------------------------

@@ -21,7 +21,7 @@ _NON_FINITE_TOKEN = (
 _OVERFLOWING_NUMBER = "1E+9999"
 
 # A JSON number literal.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 _INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -32,14 +32,21 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 
 
 def parse_json_text(text: Column) -> Column:
-    """Parse JSON text to a VARIANT; null for empty, truncated or otherwise invalid text."""
-    first = F.try_parse_json(text)
-    repaired = F.try_parse_json(
-        F.regexp_replace(text, _NON_FINITE_TOKEN, "$1" + _OVERFLOWING_NUMBER)
-    )
+    """Parse JSON text to a VARIANT; null for empty, truncated or otherwise invalid text, and
+    for text that goes on after its document."""
+    first = _parse_whole(text)
+    repaired = _parse_whole(F.regexp_replace(text, _NON_FINITE_TOKEN, "$1" + _OVERFLOWING_NUMBER))
     return F.coalesce(first, F.when(text.rlike("NaN|Infinity"), repaired))
 
 
+def _parse_whole(text: Column) -> Column:
+    """Parse text that is one document. Spark's parser stops at a document's end and ignores what
+    follows, so the text must also parse as an array's element and as an object's member."""
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(text))
+
+
 def document_kind(text: Column, parsed: Column) -> Column:
     """JSON type of a whole parsed document, read from the first non-blank character of its
     text (cheaper than describing the parsed value); SQL null when the text did not parse."""
@@ -135,12 +142,22 @@ def _numeric_string_sql(value: str, kind: str) -> str:
 
 
 def number_sql(value: str, kind: str, exact: bool = False) -> str:
-    """The numeric value of a JSON number or numeric string (DOUBLE, or DECIMAL when exact)."""
-    target = "decimal(38,10)" if exact else "double"
+    """The numeric value of a JSON number or numeric string as a DOUBLE.
+
+    With ``exact``, a DECIMAL for integral columns: null for values that are not integral, however
+    close, since a cast to DECIMAL would round them.
+    """
+    double = (
+        f"CASE WHEN {kind} IN ('integer', 'number') THEN try_variant_get({value}, '$', 'double') "
+        f"WHEN {_numeric_string_sql(value, kind)} THEN try_cast(try_variant_get({value}, '$', 'string') AS DOUBLE) END"
+    )
+    if not exact:
+        return double
     return (
-        f"CASE WHEN {kind} IN ('integer', 'number') THEN try_variant_get({value}, '$', '{target}') "
+        f"CASE WHEN rint({double}) <> {double} THEN NULL "
+        f"WHEN {kind} IN ('integer', 'number') THEN try_variant_get({value}, '$', 'decimal(38,10)') "
         f"WHEN {_numeric_string_sql(value, kind)} THEN "
-        f"try_cast(try_variant_get({value}, '$', 'string') AS {target.upper()}) END"
+        f"try_cast(try_variant_get({value}, '$', 'string') AS DECIMAL(38,10)) END"
     )
 
 

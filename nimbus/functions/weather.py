@@ -12,7 +12,7 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
 # Local date-time text: yyyy-MM-ddTHH:mm:ss with an optional fraction of one to six digits.
-_LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:

@@ -78,6 +78,14 @@ def _as_seconds(f: T.StructField) -> Column:
     return c.cast("double").alias(f.name)
 
 
+def _per_column(rows: DataFrame, names: list, measures) -> DataFrame:
+    """Aggregate many columns in one pass without exploding them: a row per column, ``column_name``
+    and what ``measures`` gives for it. An empty table still has a row per column."""
+    wide = rows.agg(*(F.struct(*(m.alias(k) for k, m in measures(name).items())).alias(name) for name in names))
+    named = (F.struct(F.lit(name).alias("column_name"), *(F.col(name)[k].alias(k) for k in measures(name))) for name in names)
+    return wide.select(F.inline(F.array(*named)))
+
+
 def numeric_stats(facts: DataFrame) -> DataFrame:
     """count, mean, sample deviation, min, exact quartiles and max of every integer, bigint,
     double and timestamp column (timestamps in epoch seconds, no deviation).
@@ -101,12 +109,9 @@ def numeric_stats(facts: DataFrame) -> DataFrame:
             )
         )
     )
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    moments = _per_column(
+        values, [f.name for f in fields],
+        lambda c: {"count": F.count(c), "mean": F.avg(c), "std": F.stddev_samp(c), "min": F.min(c), "max": F.max(c)},
     )
     quartiles = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
     order = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f.name), F.lit(i))])
@@ -131,16 +136,8 @@ def approx_numeric_quartiles(facts: DataFrame, relative_error: float = 0.001) ->
     rows = fact_rows(facts)
     doubles = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.DoubleType)]
     accuracy = int(1 / relative_error)
-    long = rows.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in doubles]
-            )
-        )
-    )
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"),
+    stats = _per_column(
+        rows, doubles, lambda c: {"count": F.count(c), "q": F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)}
     )
     order = F.create_map(*[x for i, c in enumerate(doubles) for x in (F.lit(c), F.lit(i))])
     return stats.select(

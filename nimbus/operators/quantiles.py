@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKETS = 4096
-_MAX_ROUNDS = 64
 
 
 def exact_quantiles(long: DataFrame, key: str, value: str, probs: list) -> DataFrame:
@@ -49,7 +48,7 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: list) -> DataF
                     if row["lo"] == row["hi"]:
                         targets[tid]["value"] = row["lo"]
 
-    for _ in range(_MAX_ROUNDS):
+    while True:
         pending = [(i, k, r, t) for i, ((k, r), t) in enumerate(targets.items()) if t["value"] is None]
         if not pending:
             break
@@ -60,8 +59,13 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: list) -> DataF
         )
         # One row per pending rank: bounded by columns times probabilities.
         cand = known.join(F.broadcast(tdf), "k").filter(F.col("v").between(F.col("lo"), F.col("hi")))
-        scaled = (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * _BUCKETS
-        bucket = F.least(F.floor(scaled), F.lit(_BUCKETS - 1)).cast("int")
+        # The ends have buckets of their own, so every round narrows the range; halves cannot overflow.
+        v, lo, hi = (F.col(c) / 2 for c in ("v", "lo", "hi"))
+        inner = F.floor(F.nanvl((v - lo) / (hi - lo), F.lit(0.0)) * _BUCKETS).cast("int")
+        bucket = (
+            F.when(F.col("v") == F.col("lo"), 0).when(F.col("v") == F.col("hi"), _BUCKETS - 1)
+            .otherwise(F.greatest(F.lit(1), F.least(inner, F.lit(_BUCKETS - 2))))
+        )
         hist = cand.groupBy("tid", bucket.alias("b")).agg(
             F.count(F.lit(1)).alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
         )

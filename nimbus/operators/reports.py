@@ -479,3 +479,40 @@ TEMPERATURE_MAP_POINTS_SQL = _select_sql(MAP_POINT_COLUMNS)
 HUMIDITY_WIND_POINTS_SQL = _select_sql(HUMIDITY_WIND_COLUMNS)
 TEMP_HUMIDITY_POINTS_SQL = _select_sql(TEMP_HUMIDITY_COLUMNS)
 INSPECTION_VIEWS_SQL = _select_sql(INSPECTION_COLUMNS)
+
+
+def daily_city_weather(facts: DataFrame) -> DataFrame:
+    """One row per city and day, each observation counted once however often it was loaded.
+
+    Facts of a city with the same observation time are one observation, the latest loaded one.
+    """
+    measures = ["temp_celsius", "humidity_percent", "wind_speed_mps"]
+    columns = ["city_name", "weather_main", "is_raining", *measures]
+    known = nan_as_null(facts.where("dt_datetime IS NOT NULL").select("city_id", "dt_datetime", "loaded_at", "id", *columns))
+    latest = known.groupBy("city_id", "dt_datetime").agg(F.max_by(F.struct(*columns), F.struct("loaded_at", "id")).alias("row"))
+    day = [F.col("city_id"), F.to_date("dt_datetime").alias("date")]
+    rows = latest.select(*day, "dt_datetime", "row.*")
+    conditions = rows.where("weather_main IS NOT NULL").groupBy("city_id", "date", "weather_main").agg(F.count("*").alias("times"))
+    main = conditions.groupBy("city_id", "date").agg(F.min_by("weather_main", F.struct(-F.col("times"), F.col("weather_main"))).alias("main_condition"))
+    days = rows.groupBy("city_id", "date").agg(
+        F.max_by(F.struct("city_name"), "dt_datetime")["city_name"].alias("city_name"), F.count("*").alias("observations"),
+        F.min("temp_celsius").alias("min_temp"), F.avg("temp_celsius").alias("avg_temp"), F.max("temp_celsius").alias("max_temp"),
+        F.avg("humidity_percent").alias("avg_humidity"), F.max("wind_speed_mps").alias("max_wind"),
+        F.count_if("is_raining").alias("rainy_observations"),
+    )
+    return days.join(main, ["city_id", "date"], "left")
+
+
+DAILY_CITY_WEATHER_SQL = """WITH f AS (
+  SELECT city_id, dt_datetime, CAST(dt_datetime AS DATE) AS date, city_name, weather_main, is_raining,
+    CASE WHEN isnan(temp_celsius) THEN NULL ELSE temp_celsius END AS t,
+    CASE WHEN isnan(humidity_percent) THEN NULL ELSE humidity_percent END AS h,
+    CASE WHEN isnan(wind_speed_mps) THEN NULL ELSE wind_speed_mps END AS w
+  FROM weather_fact WHERE dt_datetime IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city_id, dt_datetime ORDER BY loaded_at DESC, id DESC) = 1),
+c AS (SELECT city_id, date, weather_main FROM f WHERE weather_main IS NOT NULL GROUP BY city_id, date, weather_main
+  QUALIFY row_number() OVER (PARTITION BY city_id, date ORDER BY count(*) DESC, weather_main) = 1)
+SELECT city_id, date, arg_max(city_name, dt_datetime) AS city_name, count(*) AS observations, min(t) AS min_temp,
+  avg(t) AS avg_temp, max(t) AS max_temp, avg(h) AS avg_humidity, max(w) AS max_wind,
+  count(*) FILTER (is_raining) AS rainy_observations, any_value(c.weather_main) AS main_condition
+FROM f LEFT JOIN c USING (city_id, date) GROUP BY city_id, date"""

@@ -1,15 +1,14 @@
 """The load job: landed batches into the warehouse, one run for any number of files.
 
 Files are applied in landing order. A file loads only when none of its clean rows breaks a
-warehouse rule (not-null ids and names, column lengths) and loading it would not leave one
-city name under two city ids. The name rule depends on which earlier files loaded, so it is
-settled by repeated checks: names held by two or more ids anywhere are few, each city's name
-history is cut into rename intervals, and a range join finds the earliest file that gives a
-name to a second city while another still holds it. That file fails, and the check repeats
-until no file conflicts; each round is a small Spark job over the contested names only.
-
-Writes follow the commit order: the new dimension version, then the facts, then the audit
-rows, which mark the files as committed.
+warehouse rule (not-null ids and names, column lengths) and none of the names it sets would then
+belong to two city ids. The name rule depends on which earlier files loaded. All files are judged
+at once, first as if every other file loaded, then again without those that failed, until nothing
+changes: a file is settled as soon as the files that it depends on are.
+
+Writes follow the commit order: the new dimension version, the facts, the id marks, then the
+audit rows. Readers only see loads that have their audit rows, so a load that stops half-way
+leaves no trace, and a load tried again under the same token replaces its own output.
 """
 
 import time
@@ -18,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nimbus.operators.profiles import load_statistics
 from nimbus.operators.warehouse import (
     append_facts,
     append_ids,
@@ -35,13 +35,10 @@ from nimbus.schemas import (
     LOAD_HISTORY_NAMES,
     LOAD_HISTORY_SCHEMA,
 )
-from nimbus.session import shared_dir
+from nimbus.session import path_exists, shared_dir
 from nimbus.sources.landing import batch_landing_times
 from nimbus.sources.tables import table_path
 
-STATUS_SCHEMA = "source_file string, records_loaded bigint, status string"
-
-
 def _children(spark: SparkSession, path: str) -> list:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,54 +60,66 @@ class Warehouse:
         self.dimension_root = f"{self.root}/city_dimension"
         self.history_path = f"{self.root}/load_history"
 
-    def _seeded(self, name: str, schema, names: list, own: str | None) -> DataFrame:
-        parts = []
-        if self.seed_dir:
-            parts.append(self.spark.read.parquet(table_path(self.seed_dir, name)).select(*names))
-        if own and _children(self.spark, own):
-            parts.append(self.spark.read.schema(schema).parquet(own).select(*names))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra)
-        return out
-
-    def facts(self) -> DataFrame:
-        return self._seeded("weather_fact", FACT_SCHEMA, FACT_NAMES, self.facts_path)
+    def committed_loads(self) -> list[str]:
+        """Tokens of the loads whose audit rows are completely written, in name order."""
+        folders = [d for d in _children(self.spark, self.history_path) if d.startswith("load=")]
+        return [d[5:] for d in folders if path_exists(self.spark, f"{self.history_path}/{d}/_SUCCESS")]
+
+    def _loaded(self, name: str, schema, names: list, folder: str, tokens: list[str], seeded: bool = True) -> DataFrame:
+        """The seed's rows of a table and those that the loads ``tokens`` wrote."""
+        out = self.spark.createDataFrame([], schema)
+        if self.seed_dir and seeded:
+            out = self.spark.read.parquet(table_path(self.seed_dir, name)).select(*names)
+        paths = [f"{folder}/load={token}" for token in tokens]
+        if not paths:
+            return out
+        return out.unionByName(self.spark.read.schema(schema).parquet(*paths).select(*names))
+
+    def facts(self, pending: str | None = None) -> DataFrame:
+        """The seed's facts and those of committed loads; with ``pending``, also of that load."""
+        loads = self.committed_loads() + ([pending] if pending else [])
+        return self._loaded("weather_fact", FACT_SCHEMA, FACT_NAMES, self.facts_path, loads)
 
     def history(self) -> DataFrame:
-        return self._seeded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path)
+        return self._loaded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path, self.committed_loads())
 
     def own_history(self, before: str | None = None) -> DataFrame:
         """Audit rows written by loads into this warehouse (the seed's rows left out); with
         ``before``, only those of loads whose token sorts before it."""
-        loads = [d for d in _children(self.spark, self.history_path) if d.startswith("load=")]
-        if before is not None:
-            loads = [d for d in loads if d < f"load={before}"]
-        if not loads:
-            return self.spark.createDataFrame([], LOAD_HISTORY_SCHEMA)
-        paths = [f"{self.history_path}/{d}" for d in loads]
-        return self.spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(*paths).select(*LOAD_HISTORY_NAMES)
-
-    def dimension_versions(self) -> list:
-        return [v for v in _children(self.spark, self.dimension_root) if v.startswith("version=")]
-
-    def dimension(self) -> DataFrame:
-        versions = self.dimension_versions()
+        loads = [t for t in self.committed_loads() if before is None or t < before]
+        return self._loaded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path, loads, seeded=False)
+
+    def dimension_versions(self, retrying: str | None = None) -> list:
+        """Folders of the committed dimension versions, oldest first, without ``retrying``'s own."""
+        committed = {*self.committed_loads()} - {retrying}
+        return [v for v in _children(self.spark, self.dimension_root) if v.startswith("version=") and v.partition("-")[2] in committed | {""}]
+
+    def dimension(self, retrying: str | None = None) -> DataFrame:
+        """The newest committed dimension; for the load ``retrying``, the one it started from."""
+        versions = self.dimension_versions(retrying)
         if versions:
             latest = f"{self.dimension_root}/{versions[-1]}"
             return self.spark.read.schema(DIMENSION_SCHEMA).parquet(latest).select(*DIMENSION_NAMES)
-        return self._seeded("city_dimension", DIMENSION_SCHEMA, DIMENSION_NAMES, None)
-
-    def write_dimension(self, dimension: DataFrame) -> str:
-        """Write a new dimension version; the version being read is never overwritten."""
-        versions = self.dimension_versions()
-        number = int(versions[-1].split("=")[1]) + 1 if versions else 1
-        path = f"{self.dimension_root}/version={number:08d}"
-        dimension.select(*DIMENSION_NAMES).write.mode("errorifexists").parquet(path)
+        return self._loaded("city_dimension", DIMENSION_SCHEMA, DIMENSION_NAMES, self.dimension_root, [])
+
+    def write_dimension(self, dimension: DataFrame, token: str = "") -> str:
+        """Write a new dimension version; the version being read is never overwritten.
+
+        A version written under a load's ``token`` counts once that load is committed, and a
+        retry writes over it. Without a token it counts at once.
+        """
+        versions = self.dimension_versions(retrying=token or None)
+        number = int(versions[-1].split("=")[1].partition("-")[0]) + 1 if versions else 1
+        path = f"{self.dimension_root}/version={number:08d}" + (f"-{token}" if token else "")
+        dimension.select(*DIMENSION_NAMES).write.mode("overwrite" if token else "errorifexists").parquet(path)
         return path
 
+    def write_statistics(self) -> DataFrame:
+        """Write the row counts, latest load and span of readings as they stand; returns them."""
+        path = f"{self.root}/load_statistics"
+        load_statistics(self.facts(), self.dimension(), self.history()).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def next_id(self, table: DataFrame) -> int:
         """One more than the largest id of ``table`` (a scan of its id column)."""
         top = table.agg(F.max("id")).first()[0]
@@ -151,111 +160,52 @@ def _file_assignments(processed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def name_conflict_failures(assignments: DataFrame, dimension: DataFrame, candidates: DataFrame) -> list:
-    """Files among ``candidates`` that fail the one-name-one-city rule, in landing order.
+def name_clashes(assignments: DataFrame, dimension: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Files among ``candidates`` that fail the one-name-one-city rule: ``source_file`` and
+    ``clashing_names``, the number of names it sets that would belong to two cities.
 
-    ``assignments`` holds (source_file, file_landed_at, city_id, name) per file and city;
-    the dimension's own names count as assigned before any file.
+    ``assignments`` holds (source_file, file_landed_at, city_id, name) per file and city; the
+    dimension's own names count as assigned before any file. A file that fails changes nothing.
     """
-    initial = dimension.select(
-        F.lit(None).cast("string").alias("source_file"),
-        F.lit(None).cast("timestamp_ntz").alias("file_landed_at"),
-        "city_id",
-        F.col("city_name").alias("name"),
+    stored = dimension.select(
+        F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp_ntz").alias("file_landed_at"),
+        "city_id", F.col("city_name").alias("name"),
     )
-    history = assignments.join(candidates, "source_file", "left_semi").unionByName(initial)
-    named = history.filter(F.col("name").isNotNull())
-    contested = named.groupBy("name").agg(F.count_distinct("city_id").alias("ids")).filter(
-        F.col("ids") > 1
-    ).select("name")
+    history = assignments.join(candidates, "source_file", "left_semi").unionByName(stored)
+    named = history.where("name IS NOT NULL")
+    # Only names that two cities ever hold can clash, and only their cities' histories matter.
+    contested = named.groupBy("name").agg(F.min("city_id").alias("a"), F.max("city_id").alias("b")).where("a <> b").select("name")
     cities = named.join(contested, "name", "left_semi").select("city_id").distinct()
-    # Only cities that ever hold a contested name can take part in a conflict.
-    relevant = history.join(cities, "city_id", "left_semi").withColumn(
-        "ord", F.struct("file_landed_at", "source_file")
-    ).cache()
-    size = relevant.count()
-    if size <= DRIVER_REPLAY_LIMIT:
-        rows = relevant.select("source_file", "file_landed_at", "city_id", "name").collect()
-        relevant.unpersist()
-        return replay_name_rule(rows)
-    contested = contested.cache()
-    failed = []
+    history = history.join(cities, "city_id", "left_semi").select(
+        "source_file", "city_id", "name", F.struct("file_landed_at", "source_file").alias("at")
+    ).checkpoint()
+    failed, known = history.select("source_file", F.lit(0).cast("bigint").alias("clashing_names")).limit(0), None
     while True:
-        current = relevant.filter(
-            F.col("source_file").isNull() | ~F.col("source_file").isin(failed)
-        ) if failed else relevant
-        by_city = Window.partitionBy("city_id").orderBy("ord")
-        starts = current.withColumn("prev", F.lag("name").over(by_city)).filter(
-            (F.col("prev").isNull() & F.col("name").isNotNull())
-            | ~F.col("prev").eqNullSafe(F.col("name"))
-            | F.col("source_file").isNull()
-        )
-        runs = starts.withColumn("ends", F.lead("ord").over(Window.partitionBy("city_id").orderBy("ord")))
-        runs = runs.join(contested, "name", "left_semi")
-        probes = runs.filter(F.col("source_file").isNotNull()).select(
-            "name", F.col("city_id").alias("c1"), F.col("ord").alias("at"), "source_file"
-        )
-        holders = runs.select("name", F.col("city_id").alias("c2"), F.col("ord").alias("s"), "ends")
-        clash = probes.join(holders, "name").filter(
-            (F.col("c1") != F.col("c2"))
-            & (F.col("s") <= F.col("at"))
-            & (F.col("ends").isNull() | (F.col("at") < F.col("ends")))
-        )
-        first = clash.agg(F.min_by("source_file", "at").alias("f")).first()
-        if first is None or first["f"] is None:
-            break
-        failed.append(first["f"])
-    relevant.unpersist()
-    contested.unpersist()
-    return failed
-
-
-# Largest contested-name history (rows) replayed on the driver; beyond it, Spark rounds.
-DRIVER_REPLAY_LIMIT = 200_000
-
-
-def replay_name_rule(rows) -> list:
-    """Apply files in landing order to the name assignments of the contested cities and return
-    the files that would give a name to a second city. ``rows`` are (source_file,
-    file_landed_at, city_id, name); rows without a file are the dimension's starting names."""
-    holder = {}
-    names_of = {}
-
-    def held(name):
-        return holder.setdefault(name, set())
-
-    for r in rows:
-        if r["source_file"] is None and r["name"] is not None:
-            names_of[r["city_id"]] = r["name"]
-            held(r["name"]).add(r["city_id"])
-    files = {}
-    for r in rows:
-        if r["source_file"] is not None:
-            files.setdefault((r["file_landed_at"], r["source_file"]), []).append(r)
-    failed = []
-    for key in sorted(files):
-        changes = {r["city_id"]: r["name"] for r in files[key]}
-        touched = {}
-        for city, name in changes.items():
-            if name is not None:
-                touched.setdefault(name, set()).add(city)
-        clash = False
-        for name, cities in touched.items():
-            others = {c for c in holder.get(name, set()) if c not in changes}
-            if len(cities) + len(others) > 1:
-                clash = True
-                break
-        if clash:
-            failed.append(key[1])
-            continue
-        for city, name in changes.items():
-            old = names_of.get(city)
-            if old is not None:
-                held(old).discard(city)
-            names_of[city] = name
-            if name is not None:
-                held(name).add(city)
-    return failed
+        found = failed.agg(F.count("*"), F.sum(F.xxhash64("source_file").cast("decimal(38,0)"))).first()
+        if found == known:
+            return failed
+        known, failed = found, _clashes_without(history, failed.select("source_file"), contested).checkpoint()
+
+
+def _clashes_without(history: DataFrame, failed: DataFrame, contested: DataFrame) -> DataFrame:
+    """Judge every file as if exactly the files ``failed`` did not load."""
+    state = history.join(failed.withColumn("fails", F.lit(True)), "source_file", "left")
+    earlier = Window.partitionBy("city_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last(F.when(F.col("fails").isNull(), F.struct("name")), ignorenulls=True).over(earlier)["name"]
+    state = state.withColumn("before", before)
+    moves = F.col("fails").isNull() & ~F.col("before").eqNullSafe(F.col("name"))
+    sets = F.col("source_file").isNotNull().cast("int")
+    entry = lambda name, gained, set_, held: F.struct(name.alias("name"), gained.alias("gained"), set_.alias("sets"), held.alias("held"))
+    changes = state.select("at", F.inline(F.array(
+        entry(F.col("name"), moves.cast("int"), sets, F.lit(0)), entry(F.col("before"), -moves.cast("int"), F.lit(0), sets)
+    )))
+    per_file = changes.join(contested, "name", "left_semi").groupBy("name", "at").agg(
+        *(F.sum(c).alias(c) for c in ("gained", "sets", "held"))
+    )
+    holders = F.coalesce(F.sum("gained").over(Window.partitionBy("name").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Cities with the name once the file has set all of its names.
+    after = per_file.withColumn("cities", F.col("sets") + holders - F.col("held"))
+    return after.where("sets > 0 AND cities > 1").groupBy(F.col("at.source_file").alias("source_file")).agg(F.count("*").alias("clashing_names"))
 
 
 def resolve_files(processed: DataFrame, raw: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -272,10 +222,10 @@ def resolve_files(processed: DataFrame, raw: DataFrame, dimension: DataFrame) ->
         (F.coalesce("bad_rows", F.lit(0)) > 0).alias("breaks_rules"),
     )
     candidates = status.filter(~F.col("breaks_rules")).select("source_file")
-    failed = name_conflict_failures(_file_assignments(processed, files), dimension, candidates)
-    name_clash = F.col("source_file").isin(failed) if failed else F.lit(False)
+    clashes = name_clashes(_file_assignments(processed, files), dimension, candidates)
+    name_clash = F.col("clashing_names").isNotNull()
     failed_col = F.col("breaks_rules") | name_clash
-    return status.select(
+    return status.join(clashes, "source_file", "left").select(
         "source_file",
         "file_landed_at",
         F.when(failed_col, 0).otherwise(F.col("clean_rows")).cast("bigint").alias("records_loaded"),
@@ -283,6 +233,7 @@ def resolve_files(processed: DataFrame, raw: DataFrame, dimension: DataFrame) ->
         F.when(F.col("breaks_rules"), "rows break not-null or length rules")
         .when(name_clash, "a city name would belong to two city ids")
         .alias("error_message"),
+        F.coalesce("clashing_names", F.lit(0)).alias("clashing_names"),
     )
 
 
@@ -293,8 +244,8 @@ def load_batches(
     load_token: str | None = None,
     processed: DataFrame | None = None,
 ) -> DataFrame:
-    """Load every file of ``raw`` into ``warehouse``; returns source_file, records_loaded and
-    status per file. The processed batch is checkpointed once and feeds every write.
+    """Load every file of ``raw`` into ``warehouse``; returns source_file, records_loaded,
+    status and clashing_names per file. The processed batch is checkpointed once and feeds every write.
 
     ``load_token`` names this load's output folders; retrying a load with the same token
     replaces its earlier output instead of adding to it. ``processed`` may be given when the
@@ -305,13 +256,13 @@ def load_batches(
     load_time = load_time or datetime.now(timezone.utc).replace(tzinfo=None)
     token = load_token or new_load_token()
     processed = (processed if processed is not None else processed_records(raw)).checkpoint()
-    dimension = warehouse.dimension()
+    dimension = warehouse.dimension(retrying=token)
     statuses = resolve_files(processed, raw, dimension).checkpoint()
     loaded = statuses.filter(F.col("status") == "success").select("source_file")
     good_rows = processed.join(loaded, "source_file", "left_semi")
 
     snapshot = city_snapshot(good_rows, raw)
-    warehouse.write_dimension(merge_city_dimension(dimension, snapshot, load_time))
+    warehouse.write_dimension(merge_city_dimension(dimension, snapshot, load_time), token)
     first_fact = warehouse.next_table_id("weather_fact", warehouse.facts(), retrying=token)
     _, top_fact = append_facts(
         warehouse.facts_path, good_rows, load_time, first_fact, token, with_max_id=True
@@ -331,10 +282,9 @@ def load_batches(
         F.when(F.col("status") == "failed", F.col("error_message")).alias("error_message"),
         F.lit(float(elapsed)).alias("duration_seconds"),
     )
+    warehouse.record_max_id("load_history", token, first_audit + statuses.count() - 1)
     audit.write.mode("overwrite").parquet(f"{warehouse.history_path}/load={token}")
-    files = statuses.count()
-    warehouse.record_max_id("load_history", token, first_audit + files - 1)
-    return statuses.select("source_file", "records_loaded", "status")
+    return statuses.select("source_file", "records_loaded", "status", "clashing_names")
 
 
 def uncommitted(raw: DataFrame, history: DataFrame) -> DataFrame:
@@ -348,3 +298,27 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> Da
     skipped, so running it twice loads nothing the second time."""
     pending = uncommitted(raw, warehouse.history())
     return load_batches(warehouse, pending, load_time)
+
+
+def reconcile_loads(raw: DataFrame, processed: DataFrame, history: DataFrame) -> DataFrame:
+    """Compare landed files with the load audit: one row per file that either knows.
+
+    ``finding`` says what is wrong first: never landed, never loaded, loaded more than once, or
+    loaded with another number of records than the file's clean ones; else ``ok``.
+    """
+    landed = raw.groupBy("source_file").agg(F.count_distinct("record_index").alias("landed_records"))
+    clean = processed.groupBy("source_file").agg(F.count("*").alias("clean_records"))
+    success = F.coalesce(F.col("status") == "success", F.lit(False))
+    audited = history.where("source_file IS NOT NULL").groupBy("source_file").agg(
+        F.count_if(success).alias("successful_loads"), F.count_if(~success).alias("other_loads"),
+        F.max_by(F.col("records_loaded").cast("bigint"), F.when(success, F.struct("load_timestamp", "id"))).alias("audited_records"),
+    )
+    both = landed.withColumn("landed", F.lit(True)).join(clean, "source_file", "left").join(audited, "source_file", "full")
+    counts = ["landed_records", "clean_records", "successful_loads", "other_loads"]
+    found = both.select("source_file", "landed", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts), "audited_records")
+    finding = (
+        F.when(F.col("landed").isNull(), "not_landed").when(F.col("successful_loads") == 0, "not_loaded")
+        .when(F.col("successful_loads") > 1, "loaded_again")
+        .when(~F.col("audited_records").eqNullSafe(F.col("clean_records")), "count_differs").otherwise("ok")
+    )
+    return found.select("source_file", *counts, "audited_records", finding.alias("finding"))

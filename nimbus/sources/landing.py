@@ -12,15 +12,20 @@ from nimbus.functions.weather import instant_as_utc
 LANDED_SCHEMA = "record_index int, landed_at timestamp_ntz, payload string, source_file string"
 
 
+#: Records of one batch that stay together in a part file.
+PART_RECORDS = 50_000
+
+
 def write_raw_json(raw: DataFrame, landing_dir: str, mode: str = "append") -> None:
     """Land records as UTF-8 JSON Lines under ``landing_dir``, one folder per source_file.
 
+    A large batch is written by several tasks, each with the records of its own index ranges.
     Each line keeps the record's index within its batch and, when known, its landing time.
     """
     landed = raw if "landed_at" in raw.columns else raw.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     (
         landed.select("record_index", "landed_at", "payload", "source_file")
-        .repartition("source_file")
+        .repartition("source_file", F.floor(F.col("record_index") / PART_RECORDS))
         .write.mode(mode)
         .option("encoding", "UTF-8")
         .partitionBy("source_file")

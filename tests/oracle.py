@@ -65,7 +65,7 @@ def _number(v):
         return None
     if isinstance(v, (int, float)):
         x = float(v)
-    elif isinstance(v, str) and re.match(NUMBER_TEXT, v):
+    elif isinstance(v, str) and re.fullmatch(NUMBER_TEXT[1:-1], v):
         x = float(v)
     else:
         return None
@@ -84,7 +84,7 @@ def _integral(v, bits):
         if math.isnan(v) or math.isinf(v):
             return None
         d = Decimal(repr(v))
-    elif isinstance(v, str) and re.match(NUMBER_TEXT, v):
+    elif isinstance(v, str) and re.fullmatch(NUMBER_TEXT[1:-1], v):
         d = Decimal(v)
     else:
         return None

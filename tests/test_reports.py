@@ -44,6 +44,7 @@ def _duck(base):
 CASES = [
     ("kpi_summary", reports.kpi_summary, reports.KPI_SUMMARY_SQL),
     ("kpi_extremes", reports.kpi_extremes, reports.KPI_EXTREMES_SQL),
+    ("daily_city_weather", reports.daily_city_weather, reports.DAILY_CITY_WEATHER_SQL),
     ("country_averages", reports.country_averages, reports.COUNTRY_AVERAGES_SQL),
     ("condition_averages", reports.condition_averages, reports.CONDITION_AVERAGES_SQL),
     ("condition_share", reports.condition_share, reports.CONDITION_SHARE_SQL),
