@@ -23,7 +23,7 @@ from nimbus.sources.tables import read_table
 #: Window lengths in tokens, longest first, each half the one before.
 TIERS = (4096, 2048, 1024, 512)
 #: Documents packed together hold about so many tokens.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 #: Tokens of one training step; its windows are spread so that steps cost about the same.
 STEP_TOKENS = 32 * 4096
 
@@ -147,7 +147,7 @@ def pack_documents(
         if tokenizer not in _tokenizers:
             _tokenizers[tokenizer] = WordTokenizer(tokenizer)
         packer = _Packer(tiers, TaskContext.get().partitionId() << 33)
-        for batch in w.batches_of_text(batches, 1):
+        for batch in w.batches_of_text(batches, 1, limit=1 << 20):
             ids, bounds = _tokenizers[tokenizer].ids(batch.column(1), end_id)
             for k, name in enumerate(batch.column(0).to_pylist()):
                 packer.add(name, 0, int(bounds[k + 1] - bounds[k]), ids[bounds[k] : bounds[k + 1]])

@@ -23,16 +23,20 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordTokenizer:
-    """Word-end BPE from a tokenizer file, with at most ``limit`` words and parts remembered."""
+    """Word-end BPE from a tokenizer file.
 
-    def __init__(self, content: str, limit: int = 1_000_000):
+    It remembers about ``words`` words, as arrays, and ``parts`` parts of words, which take more
+    memory each, and then starts anew.
+    """
+
+    def __init__(self, content: str, words: int = 1_000_000, parts: int = 150_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.letters, self.limit = Tokenizer.from_str(content), _byte_letters(), limit
-        self._forget()
+        self.tokenizer, self.letters, self.most_words, self.most_parts = Tokenizer.from_str(content), _byte_letters(), words, parts
+        self.parts: dict[str, tuple[int, ...]] = {}
+        self._forget_words()
 
-    def _forget(self) -> None:
-        self.parts: dict[str, list[int]] = {}
+    def _forget_words(self) -> None:
         self.hashes, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.uint32)
 
@@ -43,7 +47,7 @@ class WordTokenizer:
         for part in _PARTS.findall(word.lower()):
             if part not in self.parts:
                 spelt = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
-                self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(spelt)]
+                self.parts[part] = tuple(t.id for t in self.tokenizer.model.tokenize(spelt))
             ids += self.parts[part]
         return ids
 
@@ -59,8 +63,10 @@ class WordTokenizer:
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, ``end_id`` after each, and where each text's begin."""
-        if max(len(self.hashes), len(self.parts)) > self.limit:
-            self._forget()
+        if len(self.hashes) > self.most_words:
+            self._forget_words()
+        if len(self.parts) > self.most_parts:
+            self.parts.clear()
         data, offsets = w.text_buffer(texts)
         starts, ends, first = w.find_words(data, offsets, w.NOT_SPACE)
         distinct, sample, which = np.unique(w.word_hashes(data, starts, ends), return_index=True, return_inverse=True)
