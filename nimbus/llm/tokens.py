@@ -29,7 +29,7 @@ class WordTokenizer:
     memory each, and then starts anew.
     """
 
-    def __init__(self, content: str, words: int = 1_000_000, parts: int = 150_000):
+    def __init__(self, content: str, words: int = 1_000_000, parts: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.letters, self.most_words, self.most_parts = Tokenizer.from_str(content), _byte_letters(), words, parts
