@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators import fields, flatten, profiles, reports
+from nimbus.operators import fields, flatten, name_history, profiles, reports
 from nimbus.operators import runs as run_ops
 from nimbus.operators import warehouse as wh
 from nimbus.plans import analytics, load, scheduled, transform
@@ -361,6 +361,15 @@ def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.incremental_load(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME).select(*LOAD_RESULT)
 
 
+def nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
+    return load.nightly_load(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
+
+
+def city_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return name_history.city_name_history(transform.processed_records(read_table(spark, base_dir, "renamed_readings")))
+
+
 # Jobs ---------------------------------------------------------------------------------------
 
 

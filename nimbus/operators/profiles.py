@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nimbus.functions.json import kind_of_type
 from nimbus.operators.flatten import parse_payloads
 from nimbus.operators.reports import fact_rows
 
@@ -222,66 +223,27 @@ def raw_schema_profile(raw: DataFrame) -> DataFrame:
 
     Paths are top-level keys, keys of top-level objects (``main.temp``) and keys of objects
     inside top-level arrays (``weather[].id``); ``records`` counts payload rows with at least
-    one such occurrence.
+    one such occurrence. Each record's different paths and types are found within its row.
     """
-    from nimbus.functions.json import kind_of_type
-
-    objects = parse_payloads(raw).filter(F.col("record_kind") == "object")
-    rows = objects.select(F.monotonically_increasing_id().alias("row_id"), "record")
-    spark = raw.sparkSession
-    top = spark.sql(
-        "SELECT r.row_id, t.key AS key, t.value AS value FROM {rows} AS r, "
-        "LATERAL variant_explode(r.record) t",
-        rows=rows,
-    )
-    top = top.withColumn("kind", kind_of_type(F.schema_of_variant("value")))
-    nested = spark.sql(
-        "SELECT p.row_id, p.key AS parent, p.kind AS parent_kind, t.key AS child, "
-        "t.value AS child_value FROM {top} AS p, LATERAL variant_explode(p.value) t "
-        "WHERE p.kind IN ('object', 'array')",
-        top=top,
-    )
-    elements = (
-        nested.filter(F.col("parent_kind") == "array")
-        .withColumn("elem_kind", kind_of_type(F.schema_of_variant("child_value")))
-        .filter(F.col("elem_kind") == "object")
-    )
-    in_arrays = spark.sql(
-        "SELECT e.row_id, e.parent, t.key AS key, t.value AS value FROM {elements} AS e, "
-        "LATERAL variant_explode(e.child_value) t",
-        elements=elements,
-    )
-    occurrences = (
-        top.select("row_id", F.col("key").alias("path"), "value")
-        .unionByName(
-            nested.filter(F.col("parent_kind") == "object").select(
-                "row_id",
-                F.concat_ws(".", "parent", "child").alias("path"),
-                F.col("child_value").alias("value"),
-            )
+    def kind(value: Column) -> Column:
+        return F.coalesce(kind_of_type(F.schema_of_variant(value)), F.lit("null"))
+
+    def keys(value: Column, prefix: Column) -> Column:
+        members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+        return F.transform(members, lambda m: F.struct(F.concat(prefix, m.key).alias("path"), kind(m.value).alias("json_type")))
+
+    def below(member: Column) -> Column:
+        elements = F.filter(F.try_variant_get(member.value, "$", "array<variant>"), lambda e: kind(e) == "object")
+        inside = F.flatten(F.transform(elements, lambda e: keys(e, F.concat(member.key, F.lit("[].")))))
+        return F.when(kind(member.value) == "object", keys(member.value, F.concat(member.key, F.lit(".")))).when(
+            kind(member.value) == "array", inside
         )
-        .unionByName(
-            in_arrays.select(
-                "row_id", F.concat(F.col("parent"), F.lit("[]."), F.col("key")).alias("path"),
-                "value",
-            )
-        )
-    )
-    def typed(df):
-        return df.select("row_id", "path", kind_of_type(F.schema_of_variant("value")).alias("json_type"))
 
-    # Keys are unique within an object, so only keys of array elements can occur more than
-    # once in a record; only those go through de-duplication before counting.
-    array_paths = in_arrays.select(
-        "row_id", F.concat(F.col("parent"), F.lit("[]."), F.col("key")).alias("path"), "value"
-    )
-    once = typed(occurrences.filter(~F.col("path").contains("[]."))).select("path", "json_type")
-    per_record = typed(array_paths).dropDuplicates(["row_id", "path", "json_type"]).select("path", "json_type")
-    return (
-        once.unionByName(per_record)
-        .groupBy("path", "json_type")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    objects = parse_payloads(raw).filter(F.col("record_kind") == "object")
+    top = F.map_entries(F.try_variant_get("record", "$", "map<string, variant>"))
+    nested = F.flatten(F.filter(F.transform(top, below), lambda found: found.isNotNull()))
+    found = objects.select(F.inline(F.array_distinct(F.concat(keys(F.col("record"), F.lit("")), nested))))
+    return found.groupBy("path", "json_type").agg(F.count("*").alias("records"))
 
 
 def numeric_stats_sql(columns: list) -> str:

@@ -237,6 +237,24 @@ def resolve_files(processed: DataFrame, raw: DataFrame, dimension: DataFrame) ->
     )
 
 
+def write_audit(warehouse: Warehouse, statuses: DataFrame, load_time, seconds: float, token: str) -> None:
+    """Write one audit row per file of ``statuses``, which commits the load ``token``."""
+    first_audit = warehouse.next_table_id("load_history", warehouse.history(), retrying=token)
+    audit = append_ids(
+        statuses.withColumn("one", F.lit(0)), first_audit, "source_file", "one",
+    ).select(
+        "id",
+        F.lit(load_time).cast("timestamp_ntz").alias("load_timestamp"),
+        "records_loaded",
+        "source_file",
+        "status",
+        F.when(F.col("status") == "failed", F.col("error_message")).alias("error_message"),
+        F.lit(float(seconds)).alias("duration_seconds"),
+    )
+    warehouse.record_max_id("load_history", token, first_audit + statuses.count() - 1)
+    audit.write.mode("overwrite").parquet(f"{warehouse.history_path}/load={token}")
+
+
 def load_batches(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -269,21 +287,7 @@ def load_batches(
     )
     warehouse.record_max_id("weather_fact", token, top_fact if top_fact is not None else first_fact - 1)
 
-    elapsed = time.monotonic() - started
-    first_audit = warehouse.next_table_id("load_history", warehouse.history(), retrying=token)
-    audit = append_ids(
-        statuses.withColumn("one", F.lit(0)), first_audit, "source_file", "one",
-    ).select(
-        "id",
-        F.lit(load_time).cast("timestamp_ntz").alias("load_timestamp"),
-        "records_loaded",
-        "source_file",
-        "status",
-        F.when(F.col("status") == "failed", F.col("error_message")).alias("error_message"),
-        F.lit(float(elapsed)).alias("duration_seconds"),
-    )
-    warehouse.record_max_id("load_history", token, first_audit + statuses.count() - 1)
-    audit.write.mode("overwrite").parquet(f"{warehouse.history_path}/load={token}")
+    write_audit(warehouse, statuses, load_time, time.monotonic() - started, token)
     return statuses.select("source_file", "records_loaded", "status", "clashing_names")
 
 
@@ -300,6 +304,35 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> Da
     return load_batches(warehouse, pending, load_time)
 
 
+def nightly_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFrame:
+    """Load every file without a successful audit row; one row of counts and warehouse statistics.
+
+    When the load raises an error, nothing of it is committed: its files are audited as failed with
+    the error's text, so the next run takes them up again. With nothing outstanding, nothing is written.
+    """
+    started, load_time = time.monotonic(), load_time or datetime.now(timezone.utc).replace(tzinfo=None)
+    pending = uncommitted(raw, warehouse.history())
+    counts = (0, 0, 0)
+    if not pending.isEmpty():
+        try:
+            statuses = load_batches(warehouse, pending, load_time)
+        except Exception as error:
+            statuses = batch_landing_times(pending).select(
+                "source_file", F.lit(0).cast("bigint").alias("records_loaded"), F.lit("failed").alias("status"),
+                F.lit(str(error)).alias("error_message"),
+            ).checkpoint()
+            token = new_load_token()
+            warehouse.facts().limit(0).write.parquet(f"{warehouse.facts_path}/load={token}")
+            write_audit(warehouse, statuses, load_time, time.monotonic() - started, token)
+        failed = F.col("status") == "failed"
+        counts = statuses.agg(F.count_if(~failed), F.count_if(failed), F.coalesce(F.sum("records_loaded"), F.lit(0))).first()
+    names = ("files_loaded", "files_failed", "records_loaded")
+    return warehouse.write_statistics().select(
+        *(F.lit(n).cast("bigint").alias(name) for n, name in zip(counts, names)),
+        *(F.col(c).cast("bigint").alias(c) for c in ("fact_rows", "city_rows", "load_rows")), "earliest_reading", "latest_reading",
+    )
+
+
 def reconcile_loads(raw: DataFrame, processed: DataFrame, history: DataFrame) -> DataFrame:
     """Compare landed files with the load audit: one row per file that either knows.
 
