@@ -10,11 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.session import shared_dir
+from nimbus.session import new_work_dir
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: What follows "<" or "[" in control strings of this and other common chat templates.
 _TAILS = r"(?=\||/?s>|<SYS>>|</SYS>>|/?INST\])"
+#: Trees with more than one in so many of all turns are spread over several tasks.
+LARGE_SHARE = 1000
 
 
 def escape(text: Column) -> Column:
@@ -30,14 +32,32 @@ def unescape(text: Column) -> Column:
 def threads(turns: DataFrame) -> DataFrame:
     """Conversations stored as numbered turns, as reply trees in which each turn answers the one before.
 
-    Takes ``conv_id``, ``turn``, ``role`` and ``text``. Rows with the same turn follow each other by
-    role and text, so repeated rows stay.
+    Takes ``conv_id``, ``turn``, ``role`` and ``text``; no turn number counts as the smallest. Rows with the
+    same turn are parts of one message, so repeated rows stay. Only numbers are sorted, never texts.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    number = F.row_number().over(order).cast("long")
-    return turns.select(
-        F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text", F.lit(0.0).alias("score")
-    ).withColumn("parent_id", F.when(F.col("message_id") > 1, F.col("message_id") - 1))
+    numbered = turns.select(
+        F.col("conv_id").alias("tree_id"), F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63))).alias("message_id"), "role", "text", F.lit(0.0).alias("score")
+    )
+    before = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    return numbered.withColumn("parent_id", before).withColumn("parent_id", F.when(F.col("parent_id") < F.col("message_id"), F.col("parent_id")))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows, read back from a table in the shared folder."""
+    folder = new_work_dir(rows.sparkSession, "replies")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _climb(walks: DataFrame, jump: DataFrame) -> DataFrame:
+    """``walks`` with ``above``, the message that ``jump`` leads to from each ``up``; others end here."""
+    step = jump.select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at"), F.col("up").alias("above"))
+    return walks.join(step, walks["tree_id"].eqNullSafe(step["tree"]) & (walks["up"] == step["at"])).drop("tree", "at")
+
+
+def _without(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
+    """``rows`` whose tree and ``column`` are not among ``others`` (``tree`` and ``at``)."""
+    return rows.join(others, rows["tree_id"].eqNullSafe(others["tree"]) & (rows[column] == others["at"]), "left_anti")
 
 
 def branches(messages: DataFrame) -> DataFrame:
@@ -47,60 +67,87 @@ def branches(messages: DataFrame) -> DataFrame:
     in each round, so long threads take few rounds. A message whose parent is missing is a root;
     messages that answer each other in a circle, and replies to them, belong to no path.
     """
-    shared_dir(messages.sparkSession)
-    nodes = messages.select("tree_id", "message_id", "parent_id").checkpoint()
-    known = nodes.select("tree_id", F.col("message_id").alias("up")).distinct()
-    jumps = [nodes.select("tree_id", "message_id", F.col("parent_id").alias("up")).join(known, ["tree_id", "up"]).select("tree_id", "message_id", "up").distinct().checkpoint()]
+    said = F.struct(F.col("message_id").alias("id"), F.col("parent_id").alias("up"), F.lit(True).alias("exists"))
+    answered = F.struct(F.col("parent_id").alias("id"), F.lit(None).cast("long").alias("up"), F.lit(False).alias("exists"))
+    found = _stored(
+        messages.select("tree_id", F.inline(F.array(said, answered))).where("id IS NOT NULL")
+        .groupBy("tree_id", F.col("id").alias("message_id"))
+        .agg(F.min("up").alias("up"), F.max("exists").alias("exists"), F.min("exists").alias("leaf"))
+    )
+    nodes, missing = found.where("exists"), found.where("NOT exists").select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at"))
+    jumps = [nodes.where("up IS NOT NULL").select("tree_id", "message_id", "up")]
+    if not missing.isEmpty():
+        jumps = [_stored(_without(jumps[0], "up", missing))]
     rounds = 1 + math.ceil(math.log2(1 + nodes.count()))
     while len(jumps) <= rounds and not jumps[-1].isEmpty():
-        above = jumps[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"))
-        jumps.append(jumps[-1].join(above, ["tree_id", "up"]).select("tree_id", "message_id", F.col("next").alias("up")).checkpoint())
-    leaves = nodes.select("tree_id", "message_id").distinct()
-    leaves = leaves.join(jumps[0].select("tree_id", F.col("up").alias("message_id")), ["tree_id", "message_id"], "left_anti")
-    endless = jumps.pop().select("tree_id", "message_id")
-    paths = leaves.join(endless, ["tree_id", "message_id"], "left_anti").select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("height"))
+        jumps.append(_stored(_climb(jumps[-1], jumps[-1]).select("tree_id", "message_id", F.col("above").alias("up"))))
+    paths = nodes.where("leaf").select("tree_id", F.col("message_id").alias("leaf_id"), F.col("message_id").alias("up"), F.lit(0).cast("long").alias("height"))
+    endless = jumps.pop()
+    if not endless.isEmpty():
+        paths = _without(paths, "leaf_id", endless.select(F.col("tree_id").alias("tree"), F.col("message_id").alias("at")))
     for k, jump in enumerate(jumps):
-        further = paths.join(jump, ["tree_id", "message_id"]).select("tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("height") + 2**k).alias("height"))
-        paths = paths.unionByName(further).checkpoint()
-    return paths
-
+        further = _climb(paths, jump).select("tree_id", "leaf_id", F.col("above").alias("up"), (F.col("height") + 2**k).alias("height"))
+        paths = _stored(paths.unionByName(further))
+    return paths.withColumnRenamed("up", "message_id")
 
-def format_replies(messages: DataFrame, best: int | None = None, learn_role: str = "assistant") -> DataFrame:
-    """One row per chosen branch: ``tree_id``, ``leaf_id``, ``rank``, ``formatted`` and ``loss_spans``.
 
-    ``messages`` has ``tree_id``, ``message_id`` (unique in its tree), ``parent_id`` (null for a
-    root), ``role``, ``text`` and ``score``; other columns are ignored. Branches rank by their mean
-    score, ties by the smaller leaf; ``best`` keeps so many of each tree, None all. ``loss_spans`` are
-    the start and end, in characters of ``formatted``, of the texts by ``learn_role``. A null role or
-    text is empty, a null score 0.
-    """
-    paths = branches(messages)
-    key = ["tree_id", "message_id"]
-    ranked = (
-        paths.join(messages.select(*key, F.coalesce("score", F.lit(0.0)).alias("score")), key)
-        .groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("score"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")))
+def _formatted(turns: DataFrame) -> DataFrame:
+    """One row per branch, from one row per turn with ``height``, ``role``, ``text``, ``learn`` and ``score``."""
+    order = Window.partitionBy("tree_id", "leaf_id").orderBy(F.desc("height"), "role", "text")
+    turns = turns.withColumn("body", escape(F.col("text"))).withColumn(
+        "content", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT), "body", F.lit(END))
     )
-    if best is not None:
-        ranked = ranked.where(F.col("rank") <= best)
-    role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    said = messages.select(
-        *key, (role == learn_role).alias("learn"), F.concat(F.lit(TURN), escape(role), F.lit(TEXT)).alias("head"), escape(text).alias("body")
-    )
-    turns = paths.join(ranked, ["tree_id", "leaf_id"]).join(said, key)
-    size = F.length("head") + F.length("body") + len(END)
-    after = F.sum(size).over(Window.partitionBy("tree_id", "leaf_id").orderBy(F.desc("height")))
+    after = F.sum(F.length("content")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     turns = turns.withColumn("end", after - len(END)).withColumn("start", F.col("end") - F.length("body"))
-    parts = F.sort_array(F.collect_list(F.struct(
-        (-F.col("height")).alias("at"), F.concat("head", "body", F.lit(END)).alias("content"), "learn", "start", "end"
-    )))
-    return turns.groupBy("tree_id", "leaf_id", "rank").agg(parts.alias("parts")).select(
-        "tree_id", "leaf_id", "rank",
+    parts = F.sort_array(F.collect_list(F.struct("end", "start", "learn", "content")))
+    return turns.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("score"), parts.alias("parts")).select(
+        "tree_id", "leaf_id", "score",
         F.array_join(F.col("parts.content"), "").alias("formatted"),
         F.transform(F.filter("parts", lambda p: p.learn), lambda p: F.struct(p.start.alias("start"), p.end.alias("end"))).alias("loss_spans"),
     )
 
 
+def _ranked(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")))
+
+
+def format_replies(messages: DataFrame, best: int | None = None, learn_role: str = "assistant", large_tree: int = 1000) -> DataFrame:
+    """One row per chosen branch: ``tree_id``, ``leaf_id``, ``rank``, ``formatted`` and ``loss_spans``.
+
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` (null for a root), ``role``, ``text`` and
+    ``score``; other columns are ignored. Rows with the same id are one message of several turns, by role
+    and text, that answers its smallest parent; rows without an id are in no branch. Branches rank by
+    their mean score, ties by the smaller leaf; ``best`` keeps so many of each tree, None all.
+    ``loss_spans`` are the start and end, in characters of ``formatted``, of the texts by
+    ``learn_role``. A null role or text is empty, a null score 0.
+
+    Texts are shuffled once, by tree. Trees with over ``large_tree`` turns on their branches and
+    over 1 / ``LARGE_SHARE`` of all turns (so there are fewer than ``LARGE_SHARE``) are instead dealt by
+    message and then by branch, so that no task gets one whole.
+    """
+    paths = branches(messages)
+    sizes = paths.groupBy("tree_id").agg(F.count("*").alias("turns"))
+    most = (sizes.agg(F.sum("turns")).first()[0] or 0) / LARGE_SHARE
+    large = [r.tree_id for r in sizes.where((F.col("turns") > max(most, large_tree)) & F.col("tree_id").isNotNull()).collect()]
+    is_large = F.coalesce(F.col("tree_id").isin(large), F.lit(False))
+    role, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
+    said = messages.select("tree_id", "message_id", F.struct(role, text, F.coalesce("score", F.lit(0.0)).alias("score")).alias("said"))
+    turn = ["tree_id", "leaf_id", "height", "said.*", (F.col("said.role") == learn_role).alias("learn")]
+
+    both = said.unionByName(paths, allowMissingColumns=True).where(~is_large).repartition("tree_id")
+    on_path = F.col("leaf_id").isNotNull()
+    texts_first = Window.partitionBy("tree_id", "message_id").orderBy(on_path.cast("int")).rangeBetween(Window.unboundedPreceding, -1)
+    met = both.withColumn("all_said", F.collect_list("said").over(texts_first)).where(on_path)
+    done = _ranked(_formatted(met.select("tree_id", "leaf_id", "height", F.explode("all_said").alias("said")).select(*turn)))
+    if large:
+        turns = paths.where(is_large).join(said.where(is_large), ["tree_id", "message_id"]).select(*turn)
+        ranks = _ranked(turns.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("score"))).drop("score")
+        done = done.unionByName(_formatted(turns).join(ranks, ["tree_id", "leaf_id"]))
+    if best is not None:
+        done = done.where(F.col("rank") <= best)
+    return done.select("tree_id", "leaf_id", "rank", "formatted", "loss_spans")
+
+
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation: an array of ``role`` and ``text``, unescaped."""
     turns = F.filter(F.split(formatted, r"<\|turn\|>"), lambda t: t != "")

@@ -17,7 +17,7 @@ def test_escape_is_reversible_and_leaves_no_marker(spark):
 
 def test_digests_of_read_back_conversations(spark):
     rows = [(c, t, role, ODD[(c + t) % len(ODD)]) for c in range(7) for t, role in enumerate(["system", "user", "assistant", "user", "assistant"][c % 3 :])]
-    rows += [(9, 0, "assistant", None), (9, 0, "assistant", None), (9, None, None, "x"), (10, 0, "user", "no reply")]
+    rows += [(9, 0, "assistant", None), (9, 0, "assistant", None), (9, None, None, "x"), (10, 0, "user", "no reply"), (None, 1, "user", "a"), (None, 2, "assistant", "b")]
     got = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     groups = {}
     for c, t, role, text in rows:
@@ -44,11 +44,12 @@ def test_branches_of_a_tree(spark):
     for r in branches(tree).collect():
         paths.setdefault(r.leaf_id, {})[r.height] = r.message_id
     assert {k: [v[h] for h in sorted(v, reverse=True)] for k, v in paths.items()} == {3: [1, 3], 5: [1, 2, 4, 5], 6: [6]}
-    chosen = format_replies(tree, best=2).orderBy("rank").withColumn("turns", read_turns(F.col("formatted")))
-    chosen = chosen.withColumn("learned", read_learned(F.col("formatted"), F.col("loss_spans"))).collect()
-    assert [(r.leaf_id, [t.text for t in r.turns], r.learned) for r in chosen] == [
-        (3, ["text 1", "text 3"], "text 3"), (5, ["text 1", "text 2", "text 4", "text 5"], "text 2text 5"),
-    ]
+    for large_tree in (0, 1000):
+        chosen = format_replies(tree, best=2, large_tree=large_tree).orderBy("rank").withColumn("turns", read_turns(F.col("formatted")))
+        chosen = chosen.withColumn("learned", read_learned(F.col("formatted"), F.col("loss_spans"))).collect()
+        assert [(r.leaf_id, [t.text for t in r.turns], r.learned) for r in chosen] == [
+            (3, ["text 1", "text 3"], "text 3"), (5, ["text 1", "text 2", "text 4", "text 5"], "text 2text 5"),
+        ]
 
 
 def test_empty_table(spark):
