@@ -4,6 +4,8 @@ Such a tokenizer gives a text the ids of its words one after the other. Each dis
 therefore tokenised once per worker and looked up by its hash afterwards.
 """
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -26,28 +28,28 @@ class WordTokenizer:
     """Word-end BPE from a tokenizer file.
 
     It remembers about ``words`` words, as arrays, and ``parts`` parts of words, which take more
-    memory each, and then starts anew.
+    memory each, and then starts anew. Ids are kept as packed 32-bit numbers.
     """
 
-    def __init__(self, content: str, words: int = 1_000_000, parts: int = 400_000):
+    def __init__(self, content: str, words: int = 1_000_000, parts: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.letters, self.most_words, self.most_parts = Tokenizer.from_str(content), _byte_letters(), words, parts
-        self.parts: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, bytes] = {}
         self._forget_words()
 
     def _forget_words(self) -> None:
         self.hashes, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.uint32)
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         if not _PLAIN.fullmatch(word) or "<|" in word:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = b""
         for part in _PARTS.findall(word.lower()):
             if part not in self.parts:
                 spelt = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
-                self.parts[part] = tuple(t.id for t in self.tokenizer.model.tokenize(spelt))
+                self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelt)]).tobytes()
             ids += self.parts[part]
         return ids
 
@@ -55,9 +57,9 @@ class WordTokenizer:
         """Remember words given in the order of their hashes."""
         text = data.tobytes()
         ids = [self._word(text[a:b].decode()) for a, b in zip(starts.tolist(), ends.tolist())]
-        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        count = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begin = np.cumsum(count) - count + len(self.flat)
-        self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.uint32, int(count.sum()))])
+        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(ids), np.uint32)])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.begin, self.count = (np.insert(a, at, b) for a, b in ((self.hashes, hashes), (self.begin, begin), (self.count, count)))
 

@@ -31,7 +31,7 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=n
 _tables = {"power": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 
 
-def batches_of_text(batches: Iterable[pa.RecordBatch], column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def batches_of_text(batches: Iterable[pa.RecordBatch], column: int, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``limit`` bytes; one longer text stands alone."""
     for batch in batches:
         if not batch.num_rows:
