@@ -31,22 +31,38 @@ def one_edit_apart(a: Column, b: Column) -> Column:
     )
 
 
+def _running_xor(numbers: Column) -> Column:
+    """For each place of an array, the exclusive-or of the numbers up to it, in passes of doubling reach."""
+    none = F.lit(0).cast("long")
+    before = lambda found, i, k: F.coalesce(F.get(found, i - F.call_function("shiftleft", F.lit(1), k)), none)
+    add = lambda found, k: F.transform(found, lambda x, i: x.bitwiseXOR(before(found, i, k)))
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers))).cast("int")), numbers, add)
+
+
 def _keys(candidates: DataFrame) -> DataFrame:
     """Keys under which lines one edit apart meet: ``number``, ``key`` and ``side``.
 
-    The exclusive-or of word hashes, with one word's hash left out, stands for the other words. Lines
-    with one word replaced meet when both leave that word out (side 0); a line with a word more
-    meets the shorter one when it leaves that word out (side 1) and the other is whole (side 2).
+    The exclusive-or of hashes, each of a word and its place, stands for a row of words. Lines with one
+    word replaced meet when both leave out the word at that place (side 0); a line with a word more
+    meets the shorter one when it leaves that word out and later words move up a place (side 1), and
+    the other is whole (side 2). So all lines that leave out the same place are one edit apart, as are
+    a whole line and all that meet it, and the earliest partner is enough.
     """
-    hashed = candidates.select("number", F.transform("words", lambda x: F.xxhash64(x)).alias("hashes"))
+    none = F.lit(0).cast("long")
+    hashed = candidates.select(
+        "number", F.transform("words", lambda x, i: F.xxhash64(x, i)).alias("hashes"),
+        F.transform("words", lambda x, i: F.xxhash64(x, i).bitwiseXOR(F.xxhash64(x, i - 1))).alias("moves"),
+    )
     summed = hashed.select(
-        "number", F.size("hashes").alias("n"), F.aggregate("hashes", F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h)).alias("whole"),
-        F.concat("hashes", F.array(F.lit(0).cast("long"))).alias("hashes"),
+        "number", F.size("hashes").alias("n"), F.aggregate("hashes", none, lambda total, h: total.bitwiseXOR(h)).alias("whole"),
+        F.aggregate("moves", none, lambda total, h: total.bitwiseXOR(h)).alias("all_moves"),
+        F.concat("hashes", F.array(none)).alias("hash"), F.concat(_running_xor(F.col("moves")), F.array(none)).alias("moves"),
     )
-    left_out = summed.select("number", "n", "whole", F.posexplode("hashes").alias("i", "hash"))
-    rest, n, i = F.col("whole").bitwiseXOR(F.col("hash")), F.col("n"), F.col("i")
+    left_out = summed.select("number", "n", "whole", "all_moves", F.posexplode(F.arrays_zip("hash", "moves")).alias("i", "word"))
+    rest, n, i = F.col("whole").bitwiseXOR(F.col("word.hash")), F.col("n"), F.col("i")
+    moved_up = rest.bitwiseXOR(F.col("all_moves")).bitwiseXOR(F.col("word.moves"))
     entry = lambda side, *parts: F.struct(F.xxhash64(*parts).alias("key"), F.lit(side).alias("side"))
-    entries = F.when(i < n, F.array(entry(0, rest, n, i), entry(1, rest, n - 1))).otherwise(F.array(entry(2, rest, n)))
+    entries = F.when(i < n, F.array(entry(0, rest, n, i), entry(1, moved_up, n - 1))).otherwise(F.array(entry(2, rest, n)))
     return left_out.select("number", F.inline(entries))
 
 

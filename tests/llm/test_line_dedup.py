@@ -3,6 +3,13 @@ import random
 from nimbus.llm.line_dedup import MIN_WORDS, NEAR_WORDS, drop_repeated_lines
 from tests.llm.samples import documents, prose
 
+#: Made-up lines. In each text the last is one word from the second, while the first has the same words in another order.
+REORDERED = [
+    "a b c d f e g h i j\na b c d e f g h i k\na b c d e f g h i m",
+    "l n o p r q s t u v w\nl n o p q r s t u v\nl n o p q r s t u v w",
+    "A A B C D E F G H I J\nB C D E F G H I J K K\nB C D E F G H I J L K",
+]
+
 
 def apart(a, b):
     if abs(len(a) - len(b)) > 1 or a == b:
@@ -29,7 +36,7 @@ def sample():
         k = rng.randrange(len(words))
         pool += [" ".join(words[:k] + words[k + 1 :]), " ".join([*words[:k], "new", *words[k:]]), " ".join([*words[:k], "other", *words[k + 1 :]]), " ".join(words[::-1])]
     rows = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 12))) for _ in range(70)]
-    return [*rows, None, "", "\n\n", rows[0], "  " + pool[5] + " \t" + "\n" + pool[5]]
+    return [*rows, None, "", "\n\n", rows[0], "  " + pool[5] + " \t" + "\n" + pool[5], *REORDERED]
 
 
 def test_equals_brute_force(spark):
