@@ -25,16 +25,20 @@ _HINT = regex.compile(r"\b(class|id|role|style|type)\s*=\s*(?:\"([^\"]*)\"|'([^'
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is no text of the page.
-SKIPPED = frozenset("script style title noscript template svg iframe object canvas audio video textarea select button math head".split())
+SKIPPED = frozenset("script style title noscript template svg iframe object canvas audio video textarea select button head".split())
 #: Elements whose content has no tags.
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: Elements inside a line of text; any other tag ends a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "time tt u var wbr math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+    "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
+#: Those that part the words before and after them.
+SPACED = frozenset("br annotation annotation-xml mspace mtd mtr".split())
 #: Elements that an opening block ends when they were left open.
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Cost of the wrong label that an element adds for the blocks inside it: above 0 for content.
 LANDMARKS = {"article": 6.0, "main": 6.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0, "dialog": -12.0, "header": -3.0}
@@ -45,6 +49,16 @@ HINTS = frozenset(
     "replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo alert".split()
 )
 HINT_COST = -12.0
+#: Hints for what reads like an article. Inside one, an id may also be the anchor of a section about advertising.
+REPLIES = frozenset("comment comments disqus replies reply".split())
+PROMOTION = frozenset(
+    "ad ads adv advert advertisement advertising consent cookie cookies gdpr newsletter promo promoted signup sponsor sponsored subscribe".split()
+)
+#: Words that leave a hint beside them its meaning, as in "site-footer", and words that tell of another element, as in "has-sidebar".
+PLAIN = frozenset("area bar block box container global inner item items links list outer page panel primary secondary section site wrap wrapper".split())
+ELSEWHERE = frozenset("has no not with without".split())
+#: The most that elements add up to around a hint that text and links may outweigh, inside content and elsewhere.
+DOUBT_INSIDE, DOUBT = 1.0, -1.0
 CONTENT_HINTS = frozenset("article content entry main post story body text".split())
 #: Cost of parting neighbouring blocks, with the same parent element and otherwise.
 SAME_PARENT, NEIGHBOUR = 1.5, 0.25
@@ -57,21 +71,32 @@ class Block:
     score: float
 
 
-def _element_score(name: str, rest: str) -> float:
-    score = LANDMARKS.get(name, 0.0)
+def _element_score(name: str, rest: str, outer: float) -> float:
+    """What an element adds for the blocks inside it to ``outer``, the score of the elements around it.
+
+    A class or id that names boilerplate decides outside of content. Inside, and where the hint is only
+    part of a name such as "related-work", it takes the lead away and leaves the choice to the text.
+    """
+    score = landmark = LANDMARKS.get(name, 0.0)
     if not rest or name in ("html", "body"):
         return score
+    inside, doubt = outer + landmark > 0, False
     for key, *values, hidden in _HINT.findall(rest):
-        value = "".join(values).lower()
-        if hidden or key.lower() == "style" and regex.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
+        key, value = key.lower(), "".join(values).lower()
+        if hidden or key == "style" and regex.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return HINT_COST
-        if key.lower() in ("class", "id", "role"):
-            words = set(regex.split(r"[^a-z]+", value))
-            if words & HINTS:
-                return HINT_COST
-            if words & CONTENT_HINTS:
+        if key not in ("class", "id", "role") or key == "id" and name in HEADINGS:
+            continue
+        for term in value.split():
+            words = set(regex.findall(r"[a-z]+", term))
+            if words & HINTS and not words & ELSEWHERE:
+                sure = not inside or key == "role" or words & REPLIES or key == "class" and words & PROMOTION
+                if sure and words <= HINTS | PLAIN | CONTENT_HINTS:
+                    return HINT_COST
+                doubt = True
+            elif words & CONTENT_HINTS:
                 score = max(score, 3.0)
-    return score
+    return min(outer + landmark, DOUBT_INSIDE if inside else DOUBT) - outer if doubt else score
 
 
 def _block_score(text: str, linked: int, heading: bool) -> float:
@@ -114,7 +139,7 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if name not in INLINE:
             flush()
-        elif name == "br":
+        elif name in SPACED:
             parts.append(" ")
         if found["close"]:
             k = max((k for k, s in enumerate(stack) if s[0] == name), default=0)
@@ -132,7 +157,7 @@ def blocks_of(page: str) -> list[Block]:
             at = at + end.end() if end else len(page)
         elif name not in VOID and not found["rest"].endswith("/"):
             number += 1
-            score = _element_score(name, found["rest"])
+            score = _element_score(name, found["rest"], stack[-1][2])
             stack.append((name, number, stack[-1][2] + (score if name != "header" or stack[-1][2] <= 0 else 0.0)))
     flush()
     return out

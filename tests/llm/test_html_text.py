@@ -26,6 +26,23 @@ def test_page_without_landmarks():
     assert main_text(f"<div>{menu}</div><div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div>").split("\n") == ["Title", LONG, LONG]
 
 
+@pytest.mark.parametrize("part", [
+    '<h2 id="search-results">Results</h2><p>{}</p>', '<section id="related-work"><h2>Results</h2><p>{}</p></section>',
+    '<section id="related-work"><div class="related-list"><h2>Results</h2><p>{}</p></div></section>', '<section id="cookies"><h2>Results</h2><p>{}</p></section>',
+])
+@pytest.mark.parametrize("wrapper", ["", "has-sidebar", "page layout-sidebar"])
+def test_hints_do_not_outweigh_an_article(part, wrapper):
+    links = '<div class="related-stories"><ul><li><a href="/a">Another fox story</a></li></ul></div><div class="comments-area"><p>' + LONG + " Yes!</p></div>"
+    page = f'<div class="{wrapper}"><nav><a href="/">Home</a></nav><article><h1>Fox</h1><p>{LONG}</p>{part.format(LONG)}{links}</article></div>'
+    assert main_text(page).split("\n") == ["Fox", LONG, "Results", LONG]
+
+
+def test_formulas_are_text():
+    formula = "<math><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></math>"
+    table = "<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>2</mn></mtd></mtr></mtable></math>"
+    assert main_text(f"<article><p>{LONG} So {formula} holds, with {table}.</p></article>") == f"{LONG} So E=mc2 holds, with 1 2 ."
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<", "<p", "<!-- open", "<script>x", "</p></p>", "<p>" * 3000, "<a b='" * 50, "&#xFFFFFFFF; &am"])
 def test_broken_pages(page):
     assert isinstance(main_text(page), str)
