@@ -25,12 +25,16 @@ REPLY_SCHEMA = (
 )
 
 
+def _clean_name(name: str):
+    return F.regexp_replace(F.trim(name), r"\s+", " ")
+
+
 def poll_list(targets: DataFrame) -> DataFrame:
     """Enabled targets with names trimmed and inner spaces collapsed, one per distinct name
     (case ignored; the lowest target_id keeps the name), so a city typed several ways is
     requested once."""
     enabled = targets.filter(F.coalesce(F.col("enabled"), F.lit(False)))
-    clean = enabled.withColumn("name", F.regexp_replace(F.trim("target_name"), r"\s+", " "))
+    clean = enabled.withColumn("name", _clean_name("target_name"))
     named = clean.filter(F.col("name") != "")
     key = F.lower("name")
     first = F.min(F.struct("target_id", "name")).alias("first")
@@ -99,10 +103,11 @@ def fetch_observations(
 
 
 def replayed_observations(targets: DataFrame, replies: DataFrame) -> DataFrame:
-    """The recorded replies to the targets a fetch would poll: for each polled target, every
-    reply recorded for it, newest first. Lets a run be reproduced without the service."""
-    polls = poll_list(targets).select("target_id")
-    joined = replies.join(polls, "target_id", "left_semi")
+    """The recorded replies to the cities a fetch would poll: for each polled city, every reply
+    recorded under any spelling of its name (case and extra spaces ignored), newest first. Lets
+    a run be reproduced without the service."""
+    polls = poll_list(targets).select(F.lower("target_name").alias("name_key"))
+    joined = replies.join(polls, F.lower(_clean_name("target_name")) == polls["name_key"], "left_semi")
     return joined.select(
         "response_id", "target_id", "target_name", "requested_at", "status_code", "error", "body",
         "elapsed_ms",
@@ -209,8 +214,8 @@ FROM c GROUP BY outcome"""
 # DuckDB statement of the replies a fetch of the enabled poll targets receives, over views named
 # poll_targets and api_responses.
 REPLAYED_OBSERVATIONS_SQL = """WITH t AS (
-  SELECT target_id, regexp_replace(trim(target_name), '\\s+', ' ', 'g') AS name
-  FROM poll_targets WHERE coalesce(enabled, false)),
-polls AS (SELECT min(target_id) AS target_id FROM t WHERE name <> '' GROUP BY lower(name))
+  SELECT lower(regexp_replace(trim(target_name), '\\s+', ' ', 'g')) AS name
+  FROM poll_targets WHERE coalesce(enabled, false))
 SELECT response_id, target_id, target_name, requested_at, status_code, error, body, elapsed_ms
-FROM api_responses WHERE target_id IN (SELECT target_id FROM polls)"""
+FROM api_responses
+WHERE lower(regexp_replace(trim(target_name), '\\s+', ' ', 'g')) IN (SELECT name FROM t WHERE name <> '')"""
