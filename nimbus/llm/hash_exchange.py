@@ -8,28 +8,64 @@ block that wrote to it. A hash that all documents share costs one entry per bloc
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text of one block, in bytes.
 BLOCK_BYTES = 6 << 20
 
 
-def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text`` and ``block``, which rises with the id; and the number of blocks.
+#: Sizes are estimated from about so many samples per block, drawn by bytes.
+SAMPLES = 64
+#: Stands for a missing id, which comes before all others.
+NO_ID = -(1 << 63)
 
-    Equal ids share a block; documents without an id come first.
+
+def _ranges(sizes: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """First id of each range of ids and the number of its blocks, from the samples of each id in rising order.
+
+    A range has one block, unless it is a single id with more text than that.
+    """
+    firsts, parts, filled = [NO_ID], [1], 0
+    for place, size in sizes:
+        if place > firsts[-1] and filled + size > SAMPLES:
+            firsts.append(place)
+            parts.append(1)
+            filled = 0
+        filled += size
+        if size > SAMPLES:
+            parts[-1] = -(-size // SAMPLES)
+            if place < -NO_ID - 1:
+                firsts.append(place + 1)
+                parts.append(1)
+            filled = 0
+    return firsts, parts
+
+
+def _numbers(values: list[int]) -> Column:
+    """A constant array, handed over as one text."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<long>")
+
+
+def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id``, ``text`` and ``block``; and each block's rank, which rises with the id.
+
+    Documents without an id come first. Equal ids share a block; when their text is more than one
+    block holds, they have several blocks of the same rank to themselves, dealt by text.
     """
     chosen = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    count = 1 + (chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    cuts = chosen.agg(F.percentile_approx("doc_id", [k / count for k in range(1, count)] or [0.5], F.lit(100_000))).first()[0] or []
-    splits = [-float("inf"), *sorted({float(c) for c in cuts if count > 1}), float("inf")]
-    if len(splits) == 2:
-        return chosen.withColumn("block", F.lit(0)).repartition(count, "block"), count
-    place = Bucketizer(splits=splits, inputCol="place", outputCol="block")
-    placed = place.transform(chosen.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf")))))
-    return placed.select("doc_id", "text", F.col("block").cast("int").alias("block")).repartition(count, "block"), count
+    place = F.coalesce("doc_id", F.lit(NO_ID))
+    drawn = chosen.select(place.alias("place"), F.floor(F.octet_length("text") * F.lit(SAMPLES / block_bytes) + F.rand(1)).alias("size"))
+    sizes = drawn.where("size > 0").groupBy("place").agg(F.sum("size").alias("size")).toArrow()
+    firsts, parts = _ranges(sorted(zip(sizes["place"].to_pylist(), sizes["size"].to_pylist())))
+    steps = _numbers([1 << k for k in reversed(range(len(firsts).bit_length()))])
+    first_ids = _numbers(firsts)
+    at = F.aggregate(steps, F.lit(0).cast("long"), lambda k, step: F.when(F.get(first_ids, k + step) <= place, k + step).otherwise(k))
+    ranked = chosen.withColumn("rank", at)
+    part = F.when(F.get(_numbers(parts), "rank") > 1, F.pmod(F.xxhash64("text"), F.get(_numbers(parts), "rank"))).otherwise(0)
+    block = F.get(_numbers([0, *np.cumsum(parts).tolist()]), "rank") + part
+    ranks = np.repeat(np.arange(len(parts), dtype=np.int32), parts)
+    return ranked.select("doc_id", "text", block.cast("int").alias("block")).repartition(len(ranks), "block"), ranks
 
 
 def distinct(hashes: np.ndarray) -> np.ndarray:

@@ -96,7 +96,8 @@ def score_documents(
     factor of ``backoff``, and a word that no other document has counts as one in all words of the
     others and itself. A document without words scores 0.
     """
-    blocks, buckets = x.in_blocks(docs, doc_id, text, block_bytes)
+    blocks, ranks = x.in_blocks(docs, doc_id, text, block_bytes)
+    buckets = len(ranks)
     sent = blocks.groupBy("block").applyInArrow(_count(order, buckets), "bucket int, block int, hashes binary, counts binary")
     answers = sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_total, "block int, bucket int, totals binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

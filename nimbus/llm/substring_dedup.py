@@ -38,16 +38,21 @@ def _send(width: int, buckets: int):
     return send
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """For each hash that a block sent, one bit: does an earlier block have it?"""
-    bucket = bucket.sort_by("block")
-    sent = [x.unpack(h.as_py(), rising=True) for h in bucket["hashes"]]
-    hashes = np.concatenate(sent)
-    order = np.argsort(hashes, kind="stable")
-    seen = np.zeros(len(hashes), bool)
-    seen[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    answers = [np.packbits(part).tobytes() for part in np.split(seen, np.cumsum([len(s) for s in sent])[:-1])]
-    return pa.table([bucket["block"], bucket["bucket"], pa.array(answers, pa.binary())], ["block", "bucket", "seen"])
+def _answer(ranks: np.ndarray):
+    def answer(bucket: pa.Table) -> pa.Table:
+        """For each hash that a block sent, one bit: does a block of lower rank have it?"""
+        bucket = bucket.sort_by("block")
+        sent = [x.unpack(h.as_py(), rising=True) for h in bucket["hashes"]]
+        hashes, sizes = np.concatenate(sent), [len(s) for s in sent]
+        order = np.argsort(hashes, kind="stable")
+        rank = np.repeat(ranks[bucket["block"].to_numpy()], sizes)[order]
+        first = np.flatnonzero(np.concatenate([[True], hashes[order[1:]] != hashes[order[:-1]]]))
+        seen = np.zeros(len(hashes), bool)
+        seen[order] = rank > np.repeat(rank[first], np.diff(first, append=len(hashes)))
+        answers = [np.packbits(part).tobytes() for part in np.split(seen, np.cumsum(sizes)[:-1])]
+        return pa.table([bucket["block"], bucket["bucket"], pa.array(answers, pa.binary())], ["block", "bucket", "seen"])
+
+    return answer
 
 
 def _remove(width: int, buckets: int):
@@ -92,9 +97,10 @@ def remove_repeated_passages(
     words, ``kept_text`` the other words joined by one space. Null has no words. Windows are told
     apart by 64-bit hashes.
     """
-    blocks, buckets = x.in_blocks(docs, doc_id, text, block_bytes)
+    blocks, ranks = x.in_blocks(docs, doc_id, text, block_bytes)
+    buckets = len(ranks)
     sent = blocks.groupBy("block").applyInArrow(_send(width, buckets), "bucket int, block int, hashes binary")
-    answers = sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_answer, "block int, bucket int, seen binary")
+    answers = sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_answer(ranks), "block int, bucket int, seen binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(width, buckets), RESULT)
 
 
