@@ -57,9 +57,10 @@ def _answer(ranks: np.ndarray):
 
 def _remove(width: int, buckets: int):
     def remove(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block = block.sort_by("doc_id")
+        ids = block["doc_id"].fill_null(x.NO_ID).to_numpy()
+        order = np.argsort(ids, kind="stable")
+        ids, block = ids[order], block.take(order)
         first, at, hashes = _windows(block["text"], width)
-        ids = block["doc_id"].fill_null(-(1 << 63)).to_numpy()
         owner = ids[np.searchsorted(first, at, side="right") - 1]
         distinct, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
         seen = np.zeros(len(distinct), bool)
@@ -93,7 +94,7 @@ def remove_repeated_passages(
 
     Words end at ASCII white space and are compared unchanged. A word is removed when it lies in a
     window of ``width`` words that also starts in a document with a smaller id, judged on the texts
-    as given; repeats inside one document stay. ``removed`` holds the maximal intervals of removed
+    as given; a missing id is smaller than all others. Repeats inside one document stay. ``removed`` holds the maximal intervals of removed
     words, ``kept_text`` the other words joined by one space. Null has no words. Windows are told
     apart by 64-bit hashes.
     """

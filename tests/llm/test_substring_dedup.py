@@ -26,5 +26,12 @@ def test_equals_brute_force(spark):
         assert all(r.n_removed == sum(s.end - s.start for s in r.removed) for r in got)
 
 
+def test_missing_id_comes_first(spark):
+    docs = spark.createDataFrame([(3, "a b c d e f"), (None, "a b c d e g"), (5, "x a b c d e")], "doc_id long, text string")
+    for block_bytes in (1 << 20, 12):
+        got = {r.doc_id: r.kept_text for r in remove_repeated_passages(docs, 5, block_bytes=block_bytes).collect()}
+        assert got == {None: "a b c d e g", 3: "f", 5: "x"}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, ["a"]).where("false")).count() == 0
