@@ -13,7 +13,7 @@ from nimbus.sources.tables import read_table
 
 #: Shorter lines are never removed.
 MIN_WORDS = 3
-#: Lines from this many words on are also removed when one word differs.
+#: Lines are also removed when one word differs, if both lines have this many words or more.
 NEAR_WORDS = 10
 #: Chosen lines are sent to every task while they take no more bytes than this; more are joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
@@ -113,8 +113,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Lines end at a line feed, words at a space. Earlier means in a document with a smaller id, or
     higher up in the same one. A line of ``MIN_WORDS`` words or more goes when an earlier one has the
-    same words; from ``NEAR_WORDS`` words on, also when an earlier one is one inserted, deleted or
-    replaced word away. What counts is the input, so removed lines still remove later ones.
+    same words, and also when an earlier one is one inserted, deleted or replaced word away and the
+    shorter of the two has ``NEAR_WORDS`` words or more. What counts is the input, so removed lines still remove later ones.
     Every document stays, if need be with empty text; null stays null. Rows with the same id and
     text count as one document and change alike; an id of null comes before all others.
     """
