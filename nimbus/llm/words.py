@@ -6,6 +6,7 @@ cutting at characters.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ LOWER_TABLE = LOWER.tobytes()
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-_tables = {"power": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
+#: Bytes or words that are hashed at once; hashing takes some 40 bytes of memory for each.
+SLICE = 1 << 17
 
 
 def batches_of_text(batches: Iterable[pa.RecordBatch], column: int, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -69,13 +71,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_tables["power"]) < n:
-        for name, base in (("power", _BASE), ("inverse", _INVERSE)):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _tables[name] = np.cumprod(steps)
-    return _tables["power"][:n], _tables["inverse"][:n]
+@cache
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(2 * SLICE + 1, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -85,17 +85,36 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hashes, modulo 2**64, of the runs ``values[start:end]``, from one prefix sum."""
-    power, inverse = _powers(len(values) + 1)
+def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomials modulo 2**64 of the runs ``values[start:end]``, from one prefix sum."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    np.cumsum(values * _powers(_BASE)[: len(values)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * _powers(_INVERSE)[starts]
+
+
+def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hashes of the runs ``values[start:end]``, which rise and have at most ``SLICE`` values."""
+    out = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + SLICE, SLICE)).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            low = int(starts[a])
+            out[a:b] = mixed(_sums(values[low : int(ends[b - 1])], starts[a:b] - low, ends[a:b] - low))
+    return out
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    return rolling_hashes(_BYTE_VALUES[data], starts, ends)
+    """A 64-bit hash of each word's bytes. Memory does not grow with the length of a word."""
+    out = np.zeros(len(starts), np.uint64)
+    for low in range(0, len(data), SLICE):
+        high = min(low + SLICE, len(data))
+        a, b = np.searchsorted(ends, low, side="right"), np.searchsorted(starts, high)
+        if b > a:
+            sums = _sums(_BYTE_VALUES[data[low:high]], np.maximum(starts[a:b] - low, 0), np.minimum(ends[a:b], high) - low)
+            # Only the first word can have begun before this slice.
+            sums[0] = int(sums[0]) * pow(_BASE, max(low - int(starts[a]), 0), 1 << 64) % (1 << 64)
+            out[a:b] += sums
+    return mixed(out)
 
 
 def window_starts(first_words: np.ndarray, width: int) -> np.ndarray:
