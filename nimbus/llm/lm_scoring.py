@@ -12,8 +12,9 @@ from nimbus.llm import hash_exchange as x
 from nimbus.llm import words as w
 from nimbus.sources.tables import read_table
 
-#: N-grams are told apart by so many bits of their hash.
-HASH_BITS = 56
+#: N-grams are told apart by so many bits of their hash: among 10**12 different ones, one in 4,500 shares its count
+#: with another. Steps between the sorted hashes of a block then fit into four bytes.
+HASH_BITS = 52
 #: Stands for "any word"; its count is the number of words.
 ANY_WORD = np.uint64(0)
 
@@ -34,7 +35,8 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray],
 def _count(order: int, buckets: int):
     def count(block: pa.Table) -> pa.Table:
         first, _, hashes = _ngrams(block["text"], order)
-        distinct, counts = np.unique(np.concatenate([*hashes, np.full(int(first[-1]), ANY_WORD)]), return_counts=True)
+        distinct, counts = np.unique(np.concatenate([[ANY_WORD], *hashes]), return_counts=True)
+        counts[0] += int(first[-1]) - 1
         rows = [
             (k, block["block"][0].as_py(), x.pack(distinct[part], rising=True), x.pack(counts[part].astype(np.uint64)))
             for k, part in x.bucket_slices(distinct, buckets, HASH_BITS)
@@ -49,10 +51,11 @@ def _count(order: int, buckets: int):
 def _total(bucket: pa.Table) -> pa.Table:
     """For each n-gram that a block sent, its count in the corpus."""
     sent = [x.unpack(h.as_py(), rising=True) for h in bucket["hashes"]]
-    _, which = np.unique(np.concatenate(sent), return_inverse=True)
-    counts = np.concatenate([x.unpack(c.as_py()) for c in bucket["counts"]])
-    totals = np.bincount(which, counts).astype(np.uint64)[which]
-    answers = [x.pack(part) for part in np.split(totals, np.cumsum([len(s) for s in sent])[:-1])]
+    distinct = x.distinct(np.concatenate(sent))
+    totals = np.zeros(len(distinct), np.uint64)
+    for hashes, counts in zip(sent, bucket["counts"]):
+        totals[np.searchsorted(distinct, hashes)] += x.unpack(counts.as_py())
+    answers = [x.pack(totals[np.searchsorted(distinct, hashes)]) for hashes in sent]
     return pa.table([bucket["block"], bucket["bucket"], pa.array(answers, pa.binary())], ["block", "bucket", "totals"])
 
 
@@ -60,18 +63,18 @@ def _score(order: int, buckets: int, backoff: float):
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         first, last, hashes = _ngrams(block["text"], order)
         words, lengths = int(first[-1]), np.diff(first)
-        distinct, which = np.unique(np.concatenate([*hashes, np.full(words, ANY_WORD)]), return_inverse=True)
+        distinct = x.distinct(np.concatenate([[ANY_WORD], *hashes]))
         said, totals = dict(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist())), np.zeros(len(distinct))
         for k, part in x.bucket_slices(distinct, buckets, HASH_BITS):
             totals[part] = x.unpack(said[k])
         text_of = np.repeat(np.arange(len(lengths)), lengths)
         others = []
         for n in range(order):
-            ngram = which[sum(map(len, hashes[:n])) :][: len(hashes[n])]
+            ngram = np.searchsorted(distinct, hashes[n])
             _, pair, own = np.unique(text_of[last[n]] * len(distinct) + ngram, return_inverse=True, return_counts=True)
             others.append(np.zeros(words))
             others[n][last[n]] = totals[ngram] - own[pair]
-        rest = (totals[np.searchsorted(distinct, ANY_WORD)] if words else 0) - np.repeat(lengths, lengths)
+        rest = totals[0] - np.repeat(lengths, lengths)
         context = np.minimum(np.arange(words) - np.repeat(first[:-1], lengths), order - 1)
         logs, open_ = np.log(1 / (rest + 1)) + context * np.log(backoff), np.ones(words, bool)
         for n in range(order - 1, -1, -1):
