@@ -87,9 +87,11 @@ def clean_and_enrich(flat: DataFrame) -> DataFrame:
 
     Keeps the lineage columns of each kept copy next to the 48 processed columns.
     """
-    kept = drop_missing_critical(dedup_observations(flat))
-    ranged = filter_humidity_range(filter_temperature_range(with_times(kept)))
-    enriched = enrich(ranged)
-    lineage = [c for c in flat.columns if c not in FLAT_NAMES and c != "lacks_critical"]
-    return enriched.select(*lineage, *PROCESSED_NAMES)
+    return clean_kept(dedup_observations(flat))
 
+
+def clean_kept(kept: DataFrame) -> DataFrame:
+    """Clean and enrich rows that are already one per reading."""
+    ranged = filter_humidity_range(filter_temperature_range(with_times(drop_missing_critical(kept))))
+    lineage = [c for c in kept.columns if c not in FLAT_NAMES and c != "lacks_critical"]
+    return enrich(ranged).select(*lineage, *PROCESSED_NAMES)

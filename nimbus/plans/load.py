@@ -39,6 +39,9 @@ from nimbus.session import path_exists, shared_dir
 from nimbus.sources.landing import batch_landing_times
 from nimbus.sources.tables import table_path
 
+LOADED_FILES = "source_file string, part_file string"
+
+
 def _children(spark: SparkSession, path: str) -> list:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,6 +92,14 @@ class Warehouse:
         loads = [t for t in self.committed_loads() if before is None or t < before]
         return self._loaded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path, loads, seeded=False)
 
+    def loaded_files(self, retrying: str | None = None) -> DataFrame:
+        """What committed loads have loaded, but for the load ``retrying``: ``source_file``, and
+        ``part_file`` where only that part of it was at hand."""
+        paths = [f"{self.root}/loaded_files/load={t}" for t in self.committed_loads() if t != retrying]
+        if not paths:
+            return self.spark.createDataFrame([], LOADED_FILES)
+        return self.spark.read.schema(LOADED_FILES).parquet(*paths)
+
     def dimension_versions(self, retrying: str | None = None) -> list:
         """Folders of the committed dimension versions, oldest first, without ``retrying``'s own."""
         committed = {*self.committed_loads()} - {retrying}
@@ -287,6 +298,9 @@ def load_batches(
     )
     warehouse.record_max_id("weather_fact", token, top_fact if top_fact is not None else first_fact - 1)
 
+    part = F.col("part_file") if "part_file" in raw.columns else F.lit(None).cast("string").alias("part_file")
+    parts = raw.select("source_file", part).distinct().join(loaded, "source_file", "left_semi")
+    parts.write.mode("overwrite").parquet(f"{warehouse.root}/loaded_files/load={token}")
     write_audit(warehouse, statuses, load_time, time.monotonic() - started, token)
     return statuses.select("source_file", "records_loaded", "status", "clashing_names")
 
@@ -297,6 +311,15 @@ def uncommitted(raw: DataFrame, history: DataFrame) -> DataFrame:
     return raw.join(committed, "source_file", "left_anti")
 
 
+def not_loaded(warehouse: Warehouse, raw: DataFrame, load_token: str) -> DataFrame:
+    """Raw rows that no other load of this warehouse has loaded, told apart by part file where both know it."""
+    done = warehouse.loaded_files(retrying=load_token)
+    if "part_file" not in raw.columns:
+        return raw.join(done, "source_file", "left_anti")
+    left = raw.join(done.where("part_file IS NULL"), "source_file", "left_anti")
+    return left.join(done.where("part_file IS NOT NULL"), "part_file", "left_anti").select(*raw.columns)
+
+
 def incremental_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFrame:
     """Load only the files without a successful audit row; files already committed are
     skipped, so running it twice loads nothing the second time."""
@@ -323,6 +346,7 @@ def nightly_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFr
             ).checkpoint()
             token = new_load_token()
             warehouse.facts().limit(0).write.parquet(f"{warehouse.facts_path}/load={token}")
+            warehouse.loaded_files().limit(0).write.parquet(f"{warehouse.root}/loaded_files/load={token}")
             write_audit(warehouse, statuses, load_time, time.monotonic() - started, token)
         failed = F.col("status") == "failed"
         counts = statuses.agg(F.count_if(~failed), F.count_if(failed), F.coalesce(F.sum("records_loaded"), F.lit(0))).first()

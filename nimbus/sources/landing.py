@@ -33,15 +33,17 @@ def write_raw_json(raw: DataFrame, landing_dir: str, mode: str = "append") -> No
     )
 
 
-def landed_records(landed: DataFrame) -> DataFrame:
+def landed_records(landed: DataFrame, part_files: bool = False) -> DataFrame:
     """source_file, record_index, landed_at (as written, else the file's modification time)
-    and payload of records read from the landing folder, in batch or as a stream."""
+    and payload of records read from the landing folder, in batch or as a stream; with
+    ``part_files`` also part_file, the path that each record was read from."""
     arrived = instant_as_utc(F.col("_metadata.file_modification_time"))
     return landed.select(
         "source_file",
         "record_index",
         F.coalesce(F.col("landed_at"), arrived).alias("landed_at"),
         "payload",
+        *([F.col("_metadata.file_path").alias("part_file")] if part_files else []),
     )
 
 

@@ -20,7 +20,8 @@ def test_stream_ingest_equals_batch_load_and_replays_add_nothing(spark, tables,
     house = Warehouse(spark, f"{scratch}/stream_wh", tables["odd"])
     for part in (first, rest):
         write_raw_json(part, f"{scratch}/landing")
-        ingest.start_ingest(spark, f"{scratch}/landing", house, f"{scratch}/ckpt").awaitTermination()
+        stream = ingest.start_ingest(spark, f"{scratch}/landing", house, f"{scratch}/ckpt")
+        stream.awaitTermination()
     streamed = {r["source_file"]: (r["status"], r["records_loaded"]) for r in ingest.load_results(house).collect()}
     batch_house = Warehouse(spark, f"{scratch}/batch_wh", tables["odd"])
     batched = {r["source_file"]: (r["status"], r["records_loaded"]) for r in load_batches(batch_house, raw, T).collect()}
@@ -28,7 +29,7 @@ def test_stream_ingest_equals_batch_load_and_replays_add_nothing(spark, tables,
     # Replaying the last micro-batch (same files, same batch id) adds no fact or audit row.
     facts_before, audit_before = house.facts().count(), house.history().count()
     landed = ingest.landed_records(spark.read.schema(ingest.LANDED_SCHEMA).json(f"{scratch}/landing"))
-    ingest.ingest_micro_batch(house, landed.join(rest.select("source_file").distinct(), "source_file", "left_semi"), 1)
+    ingest.ingest_micro_batch(house, landed.join(rest.select("source_file").distinct(), "source_file", "left_semi"), 1, stream=stream.id)
     assert (house.facts().count(), house.history().count()) == (facts_before, audit_before)
 
 
