@@ -15,7 +15,7 @@ from nimbus.operators import runs as run_ops
 from nimbus.operators import warehouse as wh
 from nimbus.plans import analytics, load, scheduled, transform
 from nimbus.session import new_work_dir
-from nimbus.sources import landing, processed, service
+from nimbus.sources import landing, polling, processed, service
 from nimbus.sources.tables import read_raw_readings, read_table
 
 
@@ -183,7 +183,7 @@ def transform_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The processed batch as written, beside its rejects, its quality report and its counts."""
     folder = new_work_dir(spark, "transform")
     done = transform.run_transform(read_raw_readings(spark, base_dir), folder)
-    return spark.read.parquet(done["processed_path"])
+    return processed.read_processed_parquet(spark, done["processed_path"])
 
 
 # Run records --------------------------------------------------------------------------------
@@ -244,12 +244,22 @@ def response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return service.response_outcomes(read_table(spark, base_dir, "api_responses"))
 
 
+def _recorded_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A request for every enabled city, with its newest recorded reply in place of the service."""
+    cities = polling.enabled_cities(read_table(spark, base_dir, "poll_targets"))
+    return polling.with_recorded_replies(cities, read_table(spark, base_dir, "api_responses"), [datetime.max])
+
+
 def fetch_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The replies a fetch of the enabled poll targets receives, replayed from the recorded
-    replies (the service itself is reached with :func:`service.fetch_observations`)."""
-    return service.replayed_observations(
-        read_table(spark, base_dir, "poll_targets"), read_table(spark, base_dir, "api_responses")
-    )
+    """The reply to one request for every enabled city; recorded replies stand in for the service."""
+    sent = polling.send_requests(_recorded_requests(spark, base_dir), polling.recorded_transport, requests_per_second=0)
+    return sent.drop("polled_at")
+
+
+def fetch_and_land(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The outcome of one request for every enabled city; accepted observations land as one raw batch."""
+    folder = new_work_dir(spark, "poll")
+    return scheduled.fetch_and_land(_recorded_requests(spark, base_dir), polling.recorded_transport, folder, "landing/poll/weather_raw.json", 0)
 
 
 # Landing and exports ------------------------------------------------------------------------
@@ -385,21 +395,26 @@ def adhoc_sql(spark: SparkSession, base_dir: str, sql: str = analytics.ADHOC_EXA
     return analytics.adhoc_sql(spark, tables, sql)
 
 
+def _full_run(spark: SparkSession, base_dir: str, folder: str, **options) -> dict:
+    house = load.Warehouse(spark, f"{folder}/warehouse", base_dir)
+    requests = _recorded_requests(spark, base_dir)
+    return scheduled.full_run(house, f"{folder}/runs", requests, polling.recorded_transport, requests_per_second=0, **options)
+
+
 def scheduled_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A full run fed by the recorded replies to the enabled poll targets."""
-    work = new_work_dir(spark, "run")
-    replies = service.replayed_observations(
-        read_table(spark, base_dir, "poll_targets"), read_table(spark, base_dir, "api_responses")
-    )
-    house = load.Warehouse(spark, f"{work}/warehouse", base_dir)
-    record = scheduled.scheduled_run(spark, replies, "landing/scheduled", work, house, f"{work}/runs")
-    return scheduled.run_record_frame(spark, record)
+    """A full run: poll every enabled city, then transform, load and analyse; returns its record."""
+    return scheduled.run_record_frame(spark, _full_run(spark, base_dir, new_work_dir(spark, "run")))
 
 
 def write_run_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transform the landed raw records and save the run's record; returns it as read back."""
-    work = new_work_dir(spark, "run")
-    record = scheduled.transform_run_record(spark, read_raw_readings(spark, base_dir), work, f"{work}/runs")
-    return spark.read.text(f"{work}/runs/{record['run_id']}.json", wholetext=True).select(
-        F.col("value").alias("content")
-    )
+    """The saved record of a full run, with the counts, durations and KPIs of its stages, as it stands in its file."""
+    folder = new_work_dir(spark, "run")
+    record = _full_run(spark, base_dir, folder)
+    return spark.read.text(f"{folder}/runs/{record['run_id']}.json", wholetext=True).select(F.col("value").alias("content"))
+
+
+def resume_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stages of a full run that stopped after its transformation and was continued under its id."""
+    folder = new_work_dir(spark, "run")
+    stopped = _full_run(spark, base_dir, folder, last_stage="transformation")
+    return scheduled.stage_records(spark, _full_run(spark, base_dir, folder, run_id=stopped["run_id"]))

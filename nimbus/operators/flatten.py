@@ -159,7 +159,20 @@ def flatten_classified(
 ) -> DataFrame:
     """Typed rows of the usable records, keeping lineage, ``extra`` columns and, when the
     critical fields were prepared, the ``lacks_critical`` flag."""
-    extra = extra or []
+    typed = _typed_rows(classified, extra or [], columns)
+    return select_where(typed, F.col("reject_reason").isNull(), [c for c in typed.columns if c != "reject_reason"])
+
+
+def typed_records(classified: DataFrame) -> DataFrame:
+    """All records in one shape: lineage, the 32 flat columns, ``lacks_critical``, and for rejected ones
+    ``payload`` and ``reason``. A rejected record's flat columns hold whatever could be read."""
+    typed = _typed_rows(classified, ["payload"], None)
+    payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload")
+    columns = [*LINEAGE, *FLAT_NAMES, "lacks_critical", payload, F.col("reject_reason").alias("reason")]
+    return select_where(typed, F.lit(True), columns)
+
+
+def _typed_rows(classified: DataFrame, extra: list, columns: list | None) -> DataFrame:
     prepared = [n for n in FLAT_NAMES if f"kind_leaf_{n}" in classified.columns]
     wanted = [n for n in FLAT_NAMES if n in set(columns or FLAT_NAMES)]
     critical = all(n in prepared for n in CRITICAL_FIELDS)
@@ -177,15 +190,13 @@ def flatten_classified(
         *precipitation_kinds,
         *[_value_sql(name, kinds[name]) for name in wanted],
     )
-    typed = values.selectExpr(
+    return values.selectExpr(
         *LINEAGE,
         *extra,
-        "reject_reason",
-        "lacks_critical",
         *[_typed_value_sql(name, kinds[name]) for name in wanted],
+        "lacks_critical",
+        "reject_reason",
     )
-    out = [*LINEAGE, *extra, *wanted, "lacks_critical"]
-    return select_where(typed, F.col("reject_reason").isNull(), out)
 
 
 def flatten_records(raw: DataFrame, extra: list | None = None) -> DataFrame:

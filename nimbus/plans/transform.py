@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nimbus.operators.clean import clean_and_enrich
-from nimbus.operators.flatten import classify_records, flatten_classified, rejected_records
+from nimbus.operators.flatten import classify_records, flatten_classified, typed_records
 from nimbus.schemas import PROCESSED_NAMES
 
 
@@ -22,31 +22,27 @@ def transform_batch(raw: DataFrame) -> DataFrame:
 def run_transform(raw: DataFrame, output_dir: str, quality_report=None) -> dict:
     """Transform a batch and write its outputs under ``output_dir``.
 
-    Writes ``rejects`` (records set aside, with their reason), ``processed`` (Parquet) and
-    ``quality`` (the batch's data-quality summary), and returns the rows read, rejected and
-    written, counted by observed metrics on the writes themselves rather than extra passes.
+    Payloads are parsed once, into ``records``, which is partitioned by whether a record was ``rejected``; the
+    rejected ones keep their payload and reason. ``processed`` holds the clean rows with their lineage
+    and ``quality`` the batch's data-quality summary. Returns the rows read, rejected and written, counted by
+    observed metrics on the writes themselves rather than extra passes.
     """
     from nimbus.operators.profiles import quality_summary
 
-    out = output_dir.rstrip("/")
-    classified = classify_records(raw)
-    read_metrics = Observation("rejects")
-    rejects = rejected_records(classified).observe(
-        read_metrics, F.count(F.lit(1)).alias("rejected")
-    )
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    write_metrics = Observation("processed")
-    processed = (
-        clean_and_enrich(flatten_classified(classified))
-        .select(*PROCESSED_NAMES)
-        .observe(write_metrics, F.count(F.lit(1)).alias("written"))
+    spark, out = raw.sparkSession, output_dir.rstrip("/")
+    read_metrics, write_metrics = Observation("records"), Observation("processed")
+    rejected = F.col("reason").isNotNull()
+    records = typed_records(classify_records(raw)).withColumn("rejected", rejected).observe(
+        read_metrics, F.count(F.lit(1)).alias("read"), F.count_if(rejected).alias("rejected")
     )
+    records.write.mode("overwrite").partitionBy("rejected").parquet(f"{out}/records")
+    usable = spark.read.schema(records.schema).parquet(f"{out}/records").where("NOT rejected").drop("rejected", "payload", "reason")
+    processed = clean_and_enrich(usable).observe(write_metrics, F.count(F.lit(1)).alias("written"))
     processed.write.mode("overwrite").parquet(f"{out}/processed")
-    written = raw.sparkSession.read.parquet(f"{out}/processed")
-    report = (quality_report or quality_summary)(written)
+    report = (quality_report or quality_summary)(spark.read.parquet(f"{out}/processed").select(*PROCESSED_NAMES))
     report.write.mode("overwrite").parquet(f"{out}/quality")
     return {
-        "records_read": raw.count(),
+        "records_read": read_metrics.get["read"],
         "records_rejected": read_metrics.get["rejected"],
         "records_written": write_metrics.get["written"],
         "columns": len(PROCESSED_NAMES),

@@ -1,118 +1,11 @@
-"""Requests to the weather service and classification of its replies.
+"""Classification of the weather service's replies, and the raw records made of accepted ones."""
 
-Fetching is the one step that runs Python on executors: the poll targets are spread over
-partitions and each partition calls an injected transport, keeping to its share of the request
-budget. Recorded replies (from live fetches or an archive) are then classified with built-in
-expressions.
-"""
-
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from datetime import datetime, timezone
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.json import allow_duplicate_keys, document_kind, json_kind, parse_json_text
 from nimbus.functions.weather import instant_as_utc
 
-REPLY_SCHEMA = (
-    "target_id bigint, target_name string, requested_at timestamp_ntz, status_code int, "
-    "error string, body string, elapsed_ms int"
-)
-
-
-def _clean_name(name: str):
-    return F.regexp_replace(F.trim(name), r"\s+", " ")
-
-
-def poll_list(targets: DataFrame) -> DataFrame:
-    """Enabled targets with names trimmed and inner spaces collapsed, one per distinct name
-    (case ignored; the lowest target_id keeps the name), so a city typed several ways is
-    requested once."""
-    enabled = targets.filter(F.coalesce(F.col("enabled"), F.lit(False)))
-    clean = enabled.withColumn("name", _clean_name("target_name"))
-    named = clean.filter(F.col("name") != "")
-    key = F.lower("name")
-    first = F.min(F.struct("target_id", "name")).alias("first")
-    return named.groupBy(key.alias("name_key")).agg(first).select(
-        F.col("first.target_id").alias("target_id"), F.col("first.name").alias("target_name")
-    )
-
-
-def http_transport(base_url: str, api_key: str, units: str = "metric"):
-    """A transport calling the service over HTTP: (name, timeout) -> (status, body, error)."""
-
-    def call(name: str, timeout: float):
-        query = urllib.parse.urlencode({"q": name, "appid": api_key, "units": units})
-        try:
-            with urllib.request.urlopen(f"{base_url}?{query}", timeout=timeout) as reply:
-                return reply.status, reply.read().decode("utf-8", "replace"), None
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace"), None
-        except TimeoutError:
-            return None, None, "timeout"
-        except OSError as err:
-            return None, None, f"connection error: {err}"
-
-    return call
-
-
-def fetch_observations(
-    targets: DataFrame,
-    transport,
-    requests_per_second: float = 1.0,
-    timeout: float = 10.0,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Request current weather for every enabled poll target.
-
-    ``transport(name, timeout)`` returns (status_code, body, error); a failed request is kept
-    as a reply with its error and never stops the others. The request budget is split evenly
-    across partitions. Output rows have the shape of recorded replies.
-    """
-    polls = poll_list(targets)
-    n = partitions or polls.sparkSession.sparkContext.defaultParallelism
-    spread = polls.repartition(n, "target_id")
-    delay = n / requests_per_second if requests_per_second > 0 else 0.0
-
-    def call_all(batches):
-        for pdf in batches:
-            out = []
-            for i, row in enumerate(pdf.itertuples(index=False)):
-                if i and delay:
-                    time.sleep(delay)
-                started = time.monotonic()
-                requested = datetime.now(timezone.utc).replace(tzinfo=None)
-                try:
-                    status, body, error = transport(row.target_name, timeout)
-                except Exception as exc:
-                    status, body, error = None, None, f"request error: {exc}"
-                elapsed = int((time.monotonic() - started) * 1000)
-                out.append((row.target_id, row.target_name, requested, status, error, body, elapsed))
-            yield pd.DataFrame(
-                out,
-                columns=["target_id", "target_name", "requested_at", "status_code", "error",
-                         "body", "elapsed_ms"],
-            ).astype({"status_code": "Int32", "elapsed_ms": "Int32"})
-
-    return spread.mapInPandas(call_all, REPLY_SCHEMA)
-
-
-def replayed_observations(targets: DataFrame, replies: DataFrame) -> DataFrame:
-    """The recorded replies to the cities a fetch would poll: for each polled city, every reply
-    recorded under any spelling of its name (case and extra spaces ignored), newest first. Lets
-    a run be reproduced without the service."""
-    polls = poll_list(targets).select(F.lower("target_name").alias("name_key"))
-    joined = replies.join(polls, F.lower(_clean_name("target_name")) == polls["name_key"], "left_semi")
-    return joined.select(
-        "response_id", "target_id", "target_name", "requested_at", "status_code", "error", "body",
-        "elapsed_ms",
-    ).orderBy(F.col("requested_at").desc(), "target_id")
-
 
 def _outcome(status, body_kind, error):
     return (
@@ -145,7 +38,7 @@ def accept_responses(replies: DataFrame) -> DataFrame:
     city_name = F.when(ok & (json_kind(name_value) == "string"), F.try_variant_get(name_value, "$", "string"))
     return classified.select(
         "response_id",
-        "target_name",
+        *(c for c in ("target_name", "city", "polled_at") if c in replies.columns),
         "outcome",
         city_id.alias("city_id"),
         city_name.alias("city_name"),
@@ -153,10 +46,10 @@ def accept_responses(replies: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(replies: DataFrame, batch_name: str, source: str = "weather_api") -> DataFrame:
+def accepted_records(replies: DataFrame, batch_name: str, source: str = "weather_api", by_city: bool = False) -> DataFrame:
     """Successful reply bodies stamped with their extraction time and source, as raw records of
-    one landed batch: source_file (``batch_name``), record_index (in response order),
-    landed_at and payload."""
+    one landed batch: source_file (``batch_name``), record_index (in response order, or ``by_city`` for
+    the replies of one poll), landed_at and payload."""
     ok = classified_replies(replies).filter(F.col("outcome") == "ok")
     stamp = F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     # '"extracted_at":"...","extraction_source":"..."}' spliced in before the body's last brace.
@@ -168,10 +61,14 @@ def accepted_records(replies: DataFrame, batch_name: str, source: str = "weather
         F.to_json(F.struct(stamp.alias("extracted_at"), F.lit(source).alias("extraction_source"))),
     )
     payload = F.when(empty, F.concat(body, members)).otherwise(F.concat(body, F.lit(","), members))
-    first_id = ok.agg(F.min("response_id")).first()[0] or 0
+    if by_city:
+        # One short row per polled city.
+        place = F.row_number().over(Window.orderBy("city")) - 1
+    else:
+        place = F.col("response_id") - F.lit(ok.agg(F.min("response_id")).first()[0] or 0)
     return ok.select(
         F.lit(batch_name).alias("source_file"),
-        (F.col("response_id") - F.lit(first_id)).cast("int").alias("record_index"),
+        place.cast("int").alias("record_index"),
         instant_as_utc(F.current_timestamp()).alias("landed_at"),
         payload.alias("payload"),
     )
@@ -185,8 +82,6 @@ def response_outcomes(replies: DataFrame) -> DataFrame:
     return counted.withColumn("share_percent", F.col("responses") / total * 100)
 
 
-
-
 # DuckDB statements of the reply classification and the outcome shares, over a view named
 # api_responses. The body is only inspected once it is known to be valid JSON.
 _CLASSIFIED_REPLIES_SQL = """r AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM api_responses),
@@ -210,12 +105,3 @@ FROM c"""
 RESPONSE_OUTCOMES_SQL = f"""WITH {_CLASSIFIED_REPLIES_SQL}
 SELECT outcome, count(*) AS responses, count(*) / sum(count(*)) OVER () * 100 AS share_percent
 FROM c GROUP BY outcome"""
-
-# DuckDB statement of the replies a fetch of the enabled poll targets receives, over views named
-# poll_targets and api_responses.
-REPLAYED_OBSERVATIONS_SQL = """WITH t AS (
-  SELECT lower(regexp_replace(trim(target_name), '\\s+', ' ', 'g')) AS name
-  FROM poll_targets WHERE coalesce(enabled, false))
-SELECT response_id, target_id, target_name, requested_at, status_code, error, body, elapsed_ms
-FROM api_responses
-WHERE lower(regexp_replace(trim(target_name), '\\s+', ' ', 'g')) IN (SELECT name FROM t WHERE name <> '')"""

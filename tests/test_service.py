@@ -41,41 +41,6 @@ def test_accepted_records_are_stamped(spark):
     assert all(d["extraction_source"] == "weather_api" and d["extracted_at"].startswith("2026-03-01T12:00:00") for d in docs)
 
 
-def test_fetch_with_injected_transport(spark):
-    # Invented poll targets typed several ways.
-    targets = spark.createDataFrame(
-        [(1, " Hanoi ", True), (2, "hanoi", True), (3, "Ghost", True), (4, "Off", False)],
-        "target_id long, target_name string, enabled boolean",
-    )
-
-    def transport(name, timeout):
-        if name == "Ghost":
-            raise OSError("unreachable")
-        return 200, '{"id": 1, "name": "%s"}' % name, None
-
-    out = service.fetch_observations(targets, transport, requests_per_second=0, partitions=2).collect()
-    by_name = {r["target_name"]: r for r in out}
-    assert set(by_name) == {"Hanoi", "Ghost"}
-    assert by_name["Hanoi"]["status_code"] == 200 and by_name["Ghost"]["error"].startswith("request error")
-
-
-def test_replies_under_every_spelling_are_replayed(spark):
-    import duckdb
-
-    # Invented poll targets and replies; one city is typed several ways.
-    targets = spark.createDataFrame(
-        [(1, "Ho Chi Minh", True), (2, " ho  chi minh ", True), (3, "HO CHI MINH", False), (4, "Off", False), (5, " ", True)],
-        "target_id long, target_name string, enabled boolean",
-    )
-    rows = [(k, k, name, T, 200, None, "{}", 5) for k, name in enumerate(["Ho Chi Minh", " ho  chi minh ", "HO CHI MINH", "Off", " ", None], 1)]
-    recorded = spark.createDataFrame(rows, replies(spark).schema)
-    assert [r["response_id"] for r in service.replayed_observations(targets, recorded).collect()] == [1, 2, 3]
-    con = duckdb.connect()
-    con.register("poll_targets", targets.toPandas())
-    con.register("api_responses", recorded.toPandas())
-    assert sorted(r[0] for r in con.execute(service.REPLAYED_OBSERVATIONS_SQL).fetchall()) == [1, 2, 3]
-
-
 @pytest.mark.parametrize("base", ["odd", "sf0.01"])
 def test_classification_matches_sql(spark, tables, base):
     import duckdb

@@ -3,7 +3,7 @@ import pytest
 
 from nimbus.operators import profiles
 from nimbus.schemas import FACT_COLUMNS
-from nimbus.sources import landing, service
+from nimbus.sources import landing
 from nimbus.sources.tables import read_table
 
 from .test_reports import _rows
@@ -26,12 +26,6 @@ def test_profiles_and_sources_match_sql(spark, tables, base):
     cases = [
         (profiles.numeric_stats(read_table(spark, folder, "weather_fact")), profiles.numeric_stats_sql(FACT_COLUMNS)),
         (landing.latest_batch(raw), landing.LATEST_BATCH_SQL),
-        (
-            service.replayed_observations(
-                read_table(spark, folder, "poll_targets"), read_table(spark, folder, "api_responses")
-            ),
-            service.REPLAYED_OBSERVATIONS_SQL,
-        ),
     ]
     for frame, sql in cases:
         got = frame.toPandas()

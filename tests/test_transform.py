@@ -73,7 +73,7 @@ def test_run_transform_writes_outputs(spark, tables, scratch):
     info = run_transform(raw, scratch)
     assert info["records_read"] == raw.count()
     assert info["records_written"] == spark.read.parquet(f"{scratch}/processed").count()
-    assert info["records_rejected"] == spark.read.parquet(f"{scratch}/rejects").count()
+    assert info["records_rejected"] == spark.read.parquet(f"{scratch}/records").where("rejected AND payload IS NOT NULL").count() > 0
     assert spark.read.parquet(f"{scratch}/quality").count() == 1
 
 
