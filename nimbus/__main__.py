@@ -12,6 +12,7 @@ import argparse
 import inspect
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from nimbus import entrypoints
 
@@ -27,6 +28,10 @@ def _queries() -> dict:
     return out
 
 
+#: Rows printed at most.
+SHOWN = 50
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="nimbus", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,7 +59,8 @@ def main(argv=None) -> None:
         if args.output:
             df.write.mode("errorifexists").format(args.format).option("header", "true").save(args.output)
         else:
-            df.show(50, truncate=False)
+            df.show(SHOWN, truncate=False)
+            print(f"At most {SHOWN} rows are shown; --output writes all of them.")
     elif args.command == "load":
         from nimbus.plans.load import Warehouse, incremental_load, load_batches
         from nimbus.sources.tables import read_raw_readings
@@ -62,7 +68,11 @@ def main(argv=None) -> None:
         house = Warehouse(spark, args.warehouse, args.seed)
         raw = read_raw_readings(spark, args.tables)
         run = incremental_load if args.incremental else load_batches
-        run(house, raw).show(1000, truncate=False)
+        done = run(house, raw)
+        done.groupBy("status").agg(F.count("*").alias("files"), F.sum("records_loaded").alias("records")).show()
+        failed = done.where("status <> 'success'").orderBy("source_file")
+        failed.show(SHOWN, truncate=False)
+        print(f"At most {SHOWN} failed files are shown; the load history has all of them.")
     else:
         from nimbus.plans.load import Warehouse
         from nimbus.streaming.ingest import start_ingest

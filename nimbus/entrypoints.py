@@ -10,13 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.operators import fields, flatten, name_history, profiles, reports
+from nimbus.operators import fields, flatten, name_history, profiles, reports, tracing
 from nimbus.operators import runs as run_ops
 from nimbus.operators import warehouse as wh
 from nimbus.plans import analytics, load, scheduled, transform
 from nimbus.session import new_work_dir
 from nimbus.sources import landing, polling, processed, service
 from nimbus.sources.tables import read_raw_readings, read_table
+from nimbus.streaming import polls
 
 
 def _facts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,6 +263,27 @@ def fetch_and_land(spark: SparkSession, base_dir: str) -> DataFrame:
     return scheduled.fetch_and_land(_recorded_requests(spark, base_dir), polling.recorded_transport, folder, "landing/poll/weather_raw.json", 0)
 
 
+def poll_on_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every enabled city polled at 8 o'clock on each day with recorded replies, which stand in for the service."""
+    replies, folder = read_table(spark, base_dir, "api_responses"), new_work_dir(spark, "polls")
+    days = sorted(row[0].isoformat() for row in replies.select(F.to_date("requested_at")).distinct().collect())
+    if not days:
+        return spark.createDataFrame([], "polled_at timestamp_ntz, city string, response_id bigint, outcome string, city_id bigint, city_name string")
+    cities = polling.enabled_cities(read_table(spark, base_dir, "poll_targets"))
+    schedule = {"first": f"{days[0]}T08:00:00", "until": f"{days[-1]}T08:00:00", "minutes": polls.DAILY, "days": ",".join(days)}
+    polls.start_polling(
+        cities, polling.recorded_transport, folder, f"{folder}/checkpoint", schedule, recorded=replies, requests_per_second=0
+    ).awaitTermination()
+    return polls.poll_outcomes(spark, folder)
+
+
+def trace_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every enabled city, how far its newest observations came."""
+    cities = polling.enabled_cities(read_table(spark, base_dir, "poll_targets"))
+    rows = transform.processed_records(read_raw_readings(spark, base_dir))
+    return tracing.trace_cities(cities, read_table(spark, base_dir, "api_responses"), rows, _facts(spark, base_dir))
+
+
 # Landing and exports ------------------------------------------------------------------------
 
 
@@ -376,6 +398,13 @@ def nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.nightly_load(house, read_raw_readings(spark, base_dir), QUERY_LOAD_TIME)
 
 
+def compact_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All facts, once per reading, rewritten by date."""
+    house = load.Warehouse(spark, new_work_dir(spark, "warehouse"), base_dir)
+    house.compact_facts()
+    return house.facts()
+
+
 def city_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return name_history.city_name_history(transform.processed_records(read_table(spark, base_dir, "renamed_readings")))
 

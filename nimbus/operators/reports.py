@@ -373,7 +373,8 @@ WHERE is_raining ORDER BY rain_1h_mm DESC NULLS FIRST, dt_datetime DESC NULLS LA
 
 def severe_warm_observations(facts: DataFrame) -> DataFrame:
     """Ten rows above 25 degrees with the highest severity (unknown severity first)."""
-    warm = fact_rows(facts).filter(F.col("temp_celsius") > 25)
+    # On the stored column, so that the scan can skip what is colder; NaN counts as above every number.
+    warm = fact_rows(facts.filter((F.col("temp_celsius") > 25) & ~F.isnan("temp_celsius")))
     ranked = warm.orderBy(*_latest_first(F.col("weather_severity").desc_nulls_first()))
     return ranked.limit(10).select(
         "city_name", "country_code", "temp_celsius", "humidity_percent", "wind_speed_mps",

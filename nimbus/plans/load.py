@@ -79,9 +79,39 @@ class Warehouse:
         return out.unionByName(self.spark.read.schema(schema).parquet(*paths).select(*names))
 
     def facts(self, pending: str | None = None) -> DataFrame:
-        """The seed's facts and those of committed loads; with ``pending``, also of that load."""
+        """The seed's facts and those of committed loads; with ``pending``, also of that load.
+
+        Facts that ``compact_facts`` has rewritten are read from there, laid out by date.
+        """
         loads = self.committed_loads() + ([pending] if pending else [])
-        return self._loaded("weather_fact", FACT_SCHEMA, FACT_NAMES, self.facts_path, loads)
+        version = self._compacted()
+        if not version:
+            return self._loaded("weather_fact", FACT_SCHEMA, FACT_NAMES, self.facts_path, loads)
+        held = {row["token"] for row in self.spark.read.parquet(f"{self.root}/compacted_loads/{version}").collect()}
+        rest = self._loaded("weather_fact", FACT_SCHEMA, FACT_NAMES, self.facts_path, [t for t in loads if t not in held], seeded=False)
+        compacted = self.spark.read.schema(FACT_SCHEMA).parquet(f"{self.root}/facts_by_date/{version}").select(*FACT_NAMES)
+        return compacted.unionByName(rest)
+
+    def _compacted(self) -> str | None:
+        """The newest complete version of the facts laid out by date."""
+        root = f"{self.root}/facts_by_date"
+        return max((v for v in _children(self.spark, root) if path_exists(self.spark, f"{root}/{v}/_SUCCESS")), default=None)
+
+    def compact_facts(self) -> None:
+        """Rewrite all committed facts by date, without copies of one reading that repeated loads left.
+
+        Of facts with the same city_id and extracted_at, the first loaded stays (ties: the least id); facts without
+        extracted_at all stay. Ranges of date, country, city and time go to tasks of about equal size. The new
+        version counts once it is complete; until then, and if the job stops, readers see the old one.
+        """
+        loads = self.committed_loads()
+        own_key = F.when(F.col("extracted_at").isNull(), F.col("id"))
+        first = Window.partitionBy("city_id", "extracted_at", own_key).orderBy("loaded_at", "id")
+        kept = self.facts().withColumn("copy", F.row_number().over(first)).where("copy = 1").drop("copy")
+        number = max((int(v.partition("=")[2]) for v in _children(self.spark, f"{self.root}/facts_by_date")), default=0) + 1
+        version, order = f"version={number:08d}", ("date", "country_code", "city_id", "dt_unix")
+        self.spark.createDataFrame([(t,) for t in loads], "token string").write.mode("overwrite").parquet(f"{self.root}/compacted_loads/{version}")
+        kept.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("date").parquet(f"{self.root}/facts_by_date/{version}")
 
     def history(self) -> DataFrame:
         return self._loaded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path, self.committed_loads())
@@ -379,3 +409,9 @@ def reconcile_loads(raw: DataFrame, processed: DataFrame, history: DataFrame) ->
         .when(~F.col("audited_records").eqNullSafe(F.col("clean_records")), "count_differs").otherwise("ok")
     )
     return found.select("source_file", *counts, "audited_records", finding.alias("finding"))
+
+
+# DuckDB statement over a view named weather_fact: all facts without the copies that repeated loads left.
+COMPACT_FACTS_SQL = f"""SELECT {", ".join(FACT_NAMES)} FROM weather_fact WHERE extracted_at IS NULL
+UNION ALL SELECT {", ".join(FACT_NAMES)} FROM weather_fact WHERE extracted_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city_id, extracted_at ORDER BY loaded_at, id) = 1"""

@@ -20,7 +20,8 @@ def write_raw_json(raw: DataFrame, landing_dir: str, mode: str = "append") -> No
     """Land records as UTF-8 JSON Lines under ``landing_dir``, one folder per source_file.
 
     A large batch is written by several tasks, each with the records of its own index ranges.
-    Each line keeps the record's index within its batch and, when known, its landing time.
+    Each line keeps the record's index within its batch and, when known, its landing time. Mode
+    ``overwrite`` replaces the batches that ``raw`` holds and leaves others alone.
     """
     landed = raw if "landed_at" in raw.columns else raw.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     (
@@ -28,6 +29,7 @@ def write_raw_json(raw: DataFrame, landing_dir: str, mode: str = "append") -> No
         .repartition("source_file", F.floor(F.col("record_index") / PART_RECORDS))
         .write.mode(mode)
         .option("encoding", "UTF-8")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .json(landing_dir)
     )

@@ -58,7 +58,7 @@ def _typed(name: str, kind: str) -> Column:
         return c.try_cast("double")
     if kind in ("int", "bigint"):
         number = c.try_cast("double")
-        return F.when(number == F.floor(number), number).try_cast(kind)
+        return F.coalesce(c.try_cast(kind), F.when(number == F.floor(number), number).try_cast(kind))
     if kind == "boolean":
         return F.when(F.lower(c) == "true", True).when(F.lower(c) == "false", False)
     if kind == "timestamp_ntz":
@@ -70,7 +70,7 @@ def _typed(name: str, kind: str) -> Column:
 
 def read_processed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read processed CSV files with the declared 48-column schema, plus ``source_path``, the
-    file each row came from. Numbers are read as doubles and then cast."""
+    file each row came from. Whole numbers keep every digit, also when written as ``123.0``."""
     text = T.StructType([T.StructField(n, T.StringType()) for n in PROCESSED_NAMES])
     raw = spark.read.schema(text).options(**_CSV_OPTIONS).csv(path)
     return raw.select(

@@ -1,6 +1,6 @@
 """Classification of the weather service's replies, and the raw records made of accepted ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.functions.json import allow_duplicate_keys, document_kind, json_kind, parse_json_text
@@ -46,10 +46,10 @@ def accept_responses(replies: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(replies: DataFrame, batch_name: str, source: str = "weather_api", by_city: bool = False) -> DataFrame:
+def accepted_records(replies: DataFrame, batch_name: str | Column, source: str = "weather_api", by_city: bool = False) -> DataFrame:
     """Successful reply bodies stamped with their extraction time and source, as raw records of
     one landed batch: source_file (``batch_name``), record_index (in response order, or ``by_city`` for
-    the replies of one poll), landed_at and payload."""
+    the replies of each poll), landed_at and payload."""
     ok = classified_replies(replies).filter(F.col("outcome") == "ok")
     stamp = F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     # '"extracted_at":"...","extraction_source":"..."}' spliced in before the body's last brace.
@@ -62,8 +62,7 @@ def accepted_records(replies: DataFrame, batch_name: str, source: str = "weather
     )
     payload = F.when(empty, F.concat(body, members)).otherwise(F.concat(body, F.lit(","), members))
     if by_city:
-        # One short row per polled city.
-        place = F.row_number().over(Window.orderBy("city")) - 1
+        place = F.row_number().over(Window.partitionBy("polled_at").orderBy("city")) - 1
     else:
         place = F.col("response_id") - F.lit(ok.agg(F.min("response_id")).first()[0] or 0)
     return ok.select(
@@ -105,3 +104,27 @@ FROM c"""
 RESPONSE_OUTCOMES_SQL = f"""WITH {_CLASSIFIED_REPLIES_SQL}
 SELECT outcome, count(*) AS responses, count(*) / sum(count(*)) OVER () * 100 AS share_percent
 FROM c GROUP BY outcome"""
+
+
+# The same statement's part that names each reply's outcome, for statements that go on from there.
+_ACCEPTED_SQL = ACCEPT_RESPONSES_SQL.replace("response_id, target_name", "response_id, requested_at, lower(trim(target_name, ' ')) AS city")
+
+
+def _polled_sql(polls: str, columns: str) -> str:
+    """The outcome for every enabled city at each time that the query ``polls`` gives as polled_at."""
+    return f"""WITH said AS ({_ACCEPTED_SQL}),
+cities AS (SELECT DISTINCT lower(trim(target_name, ' ')) AS city FROM poll_targets WHERE enabled),
+asked AS (SELECT * FROM cities, ({polls}))
+SELECT {columns} FROM (
+  SELECT a.polled_at, a.city, s.response_id, coalesce(s.outcome, 'request_error') AS outcome, s.city_id, s.city_name, s.extracted_at,
+    row_number() OVER (PARTITION BY a.polled_at, a.city ORDER BY s.requested_at DESC NULLS LAST, s.response_id DESC) AS place
+  FROM asked a LEFT JOIN said s ON s.city = a.city AND s.requested_at <= a.polled_at) WHERE place = 1"""
+
+
+FETCH_AND_LAND_SQL = _polled_sql(
+    "SELECT TIMESTAMP '9999-12-31' AS polled_at", "city, response_id, outcome, city_id, city_name, extracted_at"
+)
+POLL_ON_SCHEDULE_SQL = _polled_sql(
+    "SELECT DISTINCT date_trunc('day', requested_at) + INTERVAL 8 HOUR AS polled_at FROM api_responses",
+    "polled_at, city, response_id, outcome, city_id, city_name",
+)

@@ -51,13 +51,13 @@ def test_run_files_are_read_whole(spark, tmp_path):
     # Made-up run files: complete, cut off inside a character, empty, not an object, set aside.
     files = {
         "a/run_1.json": b'{"run_id": "r1",\r\n "status": "success"}\n', "a/run_2.json": '{"run_id": "é'.encode()[:-1],
-        "a/run_3.json": b"", "b c/run_1.json": b" [1] ", "a/corrupted/run_0.json": b"{",
+        "a/run_3.json": b"", "a/.run_4.json": b"{}", "_top.json": b"", "b c/run_1.json": b" [1] ", "a/corrupted/run_0.json": b"{",
     }
     for path, content in files.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
     got = {r.file_path: r for r in read_run_files(spark, str(tmp_path)).collect()}
-    assert {k: r.corrupt for k, r in got.items()} == {"a/run_1.json": False, "a/run_2.json": True, "a/run_3.json": True, "b c/run_1.json": False}
+    assert {k: r.corrupt for k, r in got.items()} == {"a/run_1.json": False, "a/run_2.json": True, "a/run_3.json": True, "b c/run_1.json": False, "a/.run_4.json": False, "_top.json": True}
     assert all(r.size_bytes == len(files[k]) for k, r in got.items())
     assert all(got[k].content == files[k].decode() for k in ("a/run_1.json", "a/run_3.json", "b c/run_1.json"))
     assert [(r.run_dir, r.run_id) for r in latest_run(read_run_files(spark, str(tmp_path))).collect()] == [("a", "r1")]
