@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from nimbus.llm.periodic_runs import collapse_runs, find_runs, run_digests
 from tests.llm.samples import documents, texts
