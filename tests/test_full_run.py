@@ -51,10 +51,12 @@ def test_one_request_per_city_within_the_rate(spark, scratch):
 
     cities = polling.enabled_cities(targets(spark))
     started = time.time()
-    got = {r.city: r for r in polling.send_requests(cities, transport, requests_per_second=4, timeout=3).collect()}
+    got = {r.city: r for r in polling.send_requests(cities, transport, requests_per_second=2, timeout=3).collect()}
     sent = sorted(Path(scratch).iterdir(), key=lambda p: p.name.split("-")[1])
     assert sorted(p.name.split("-")[0] for p in sent) == ["ghost", "hanoi", "hue"] and {p.read_text() for p in sent} == {"3"}
-    assert got["hanoi"].status_code == 200 and got["ghost"].error == "request error: unreachable" and time.time() > started
+    assert got["hanoi"].status_code == 200 and got["ghost"].error == "request error: unreachable"
+    # Three requests have three turns, half a second apart, whichever tasks send them.
+    assert time.time() - started >= 1
 
 
 def state(house):
