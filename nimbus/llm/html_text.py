@@ -6,7 +6,7 @@ blocks of the same parent are joined by smoothing edges. The minimum cut is the
 """
 
 import html
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SKIPPED = frozenset("script style title noscript template svg iframe object canvas audio video textarea select button head".split())
 #: Elements whose content has no tags.
 RAW = frozenset("script style title textarea iframe noscript".split())
+_RAW_END = {name: regex.compile(rf"</{name}\s*>", regex.I) for name in RAW}
 #: Elements inside a line of text; any other tag ends a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
@@ -106,10 +107,38 @@ def _block_score(text: str, linked: int, heading: bool) -> float:
     return score - 4.0 * linked / len(text)
 
 
+class _OpenElements:
+    """The open elements of a page. Questions about them cost the same at any depth of nesting."""
+
+    def __init__(self) -> None:
+        #: Name, number and summed score of each; then whether its innermost block is a heading, and the number of that block's parent.
+        self.stack = [("", 0, 0.0, False, 0)]
+        self.names: Counter[str] = Counter()
+        self.skipped = 0
+
+    def push(self, name: str, number: int, score: float) -> None:
+        block = self.stack[-1][3:] if name in INLINE else (name in ("h1", "h2", "h3"), self.stack[-1][1])
+        self.stack.append((name, number, score, *block))
+        self.names[name] += 1
+        self.skipped += name in SKIPPED
+
+    def pop(self) -> None:
+        name = self.stack.pop()[0]
+        self.names[name] -= 1
+        self.skipped -= name in SKIPPED
+
+    def close(self, name: str) -> None:
+        """Close the innermost element of this name and all inside it, if there is one."""
+        if self.names[name]:
+            while self.stack[-1][0] != name:
+                self.pop()
+            self.pop()
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order; broken markup is read as far as it makes sense."""
     out: list[Block] = []
-    stack = [("", 0, 0.0)]  # name, number and summed score of each open element
+    opened = _OpenElements()
     parts: list[str] = []
     linked = number = at = 0
 
@@ -117,19 +146,17 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            names = [s[0] for s in stack]
-            outer = max((k for k, n in enumerate(names) if n not in INLINE), default=0)
-            score = max(-30.0, min(30.0, stack[-1][2])) + _block_score(text, min(linked, len(text)), names[outer] in ("h1", "h2", "h3"))
-            out.append(Block(text, stack[outer - 1][1] if outer else 0, score))
+            *_, score, heading, parent = opened.stack[-1]
+            out.append(Block(text, parent, max(-30.0, min(30.0, score)) + _block_score(text, min(linked, len(text)), heading)))
         parts.clear()
         linked = 0
 
     while at < len(page):
         found = _TOKEN.search(page, at)
         text = page[at : found.start() if found else len(page)]
-        if text and not any(s[0] in SKIPPED for s in stack):
+        if text and not opened.skipped:
             parts.append(text)
-            if any(s[0] == "a" for s in stack):
+            if opened.names["a"]:
                 linked += len(text)
         if not found:
             break
@@ -142,23 +169,25 @@ def blocks_of(page: str) -> list[Block]:
         elif name in SPACED:
             parts.append(" ")
         if found["close"]:
-            k = max((k for k, s in enumerate(stack) if s[0] == name), default=0)
-            if k:
-                del stack[k:]
+            opened.close(name)
             continue
-        if name not in INLINE and any(s[0] == "p" for s in stack):
-            del stack[max(k for k, s in enumerate(stack) if s[0] == "p") :]
-        if name in CLOSED_BY_SAME and stack[-1][0] == name:
-            stack.pop()
+        if name not in INLINE:
+            opened.close("p")
+        if name in CLOSED_BY_SAME and opened.stack[-1][0] == name:
+            opened.pop()
         if name == "body":
-            stack[1:] = [s for s in stack[1:] if s[0] == "html"]
+            outer = [s for s in opened.stack[1:] if s[0] == "html"]
+            opened = _OpenElements()
+            for element in outer:
+                opened.push(*element[:3])
         if name in RAW:
-            end = regex.search(rf"</{name}\s*>", page[at:], regex.I) if name else None
-            at = at + end.end() if end else len(page)
+            end = _RAW_END[name].search(page, at)
+            at = end.end() if end else len(page)
         elif name not in VOID and not found["rest"].endswith("/"):
             number += 1
-            score = _element_score(name, found["rest"], stack[-1][2])
-            stack.append((name, number, stack[-1][2] + (score if name != "header" or stack[-1][2] <= 0 else 0.0)))
+            outer_score = opened.stack[-1][2]
+            score = _element_score(name, found["rest"], outer_score)
+            opened.push(name, number, outer_score + (score if name != "header" or outer_score <= 0 else 0.0))
     flush()
     return out
 
@@ -167,37 +196,49 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     """Which nodes stay with the source in a minimum cut.
 
     Node k has an edge of ``scores[k]`` from the source, or of its negative to the sink; ``edges``
-    join two nodes in both directions. Flow is pushed along shortest augmenting paths.
+    join two nodes in both directions. Each node sends its flow to the nearest node with room.
+    Where a search finds none, no later one can either, so those nodes are not searched again.
     """
     links: list[dict[int, float]] = [{} for _ in scores]
     for a, b, capacity in edges:
         links[a][b] = links[a].get(b, 0.0) + capacity
         links[b][a] = links[b].get(a, 0.0) + capacity
-    left = list(scores)
-    while True:
-        came = {k: -1 for k, s in enumerate(left) if s > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+    left, closed = list(scores), [False] * len(scores)
+
+    def search(starts: list[int]) -> tuple[dict[int, int], int | None]:
+        """The nodes reached, each with the one before it, and the first with room for flow."""
+        came = dict.fromkeys(starts, -1)
+        queue = deque(starts)
+        while queue:
             k = queue.popleft()
             for n, capacity in links[k].items():
-                if capacity > 1e-9 and n not in came:
+                if capacity > 1e-9 and n not in came and not closed[n]:
                     came[n] = k
                     if left[n] < -1e-9:
-                        end = n
-                        break
+                        return came, n
                     queue.append(n)
-        if end is None:
-            return [k in came for k in range(len(scores))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(left[path[-1]], -left[end], *(links[a][b] for a, b in steps))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            links[a][b] -= flow
-            links[b][a] += flow
+        return came, None
+
+    for start in range(len(scores)):
+        while left[start] > 1e-9 and not closed[start]:
+            came, end = search([start])
+            if end is None:
+                for k in came:
+                    closed[k] = True
+                break
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            steps = list(zip(path[1:], path))
+            flow = min(left[start], -left[end], *(links[a][b] for a, b in steps))
+            left[start] -= flow
+            left[end] += flow
+            for a, b in steps:
+                links[a][b] -= flow
+                links[b][a] += flow
+    closed = [False] * len(scores)
+    kept, _ = search([k for k, rest in enumerate(left) if rest > 1e-9])
+    return [k in kept for k in range(len(scores))]
 
 
 def main_text(page: str | None) -> str:

@@ -61,6 +61,13 @@ def test_cut_is_the_cheapest_labelling():
         assert cost(minimum_cut(scores, edges)) == pytest.approx(min(map(cost, itertools.product([True, False], repeat=n))))
 
 
+def test_very_long_and_deep_page():
+    """Time grows with the page, not with its square: this one would take minutes."""
+    texts = [f"{k} {LONG}" if k % 3 else str(k) for k in range(40_000)]
+    page = "<div>" * len(texts) + "".join(f"<p>{t}</p></div>" for t in texts)
+    assert main_text(page).split("\n") == [t for t in texts if LONG in t]
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 5), (2, None, None, 6), (None, "v", "", 7)], "page_id long, url string, html string, text int")
     got = {r.page_id: r.text for r in extract_text(pages).collect()}
