@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from nimbus.functions.json import kind_of_type
 from nimbus.operators.flatten import parse_payloads
+from nimbus.operators.quantiles import exact_quantiles
 from nimbus.operators.reports import fact_rows
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -92,29 +93,17 @@ def numeric_stats(facts: DataFrame) -> DataFrame:
     double and timestamp column (timestamps in epoch seconds, no deviation).
 
     Quartiles interpolate linearly at (count - 1) * q, as :func:`exact_quantiles` computes
-    them: iterative range narrowing over aggregations, with no task ever holding a column.
+    them: digit by digit from counts of all columns at once, with no task ever holding a column.
     """
-    from nimbus.operators.quantiles import exact_quantiles
-
     rows = fact_rows(facts)
     fields = _numeric_columns(rows)
     timestamp_cols = {f.name for f in fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))}
     values = rows.select(*[_as_seconds(f) for f in fields])
-    long = values.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"))
-                    for f in fields
-                ]
-            )
-        )
-    )
     moments = _per_column(
         values, [f.name for f in fields],
         lambda c: {"count": F.count(c), "mean": F.avg(c), "std": F.stddev_samp(c), "min": F.min(c), "max": F.max(c)},
     )
-    quartiles = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    quartiles = exact_quantiles(values, values.columns, [0.25, 0.5, 0.75])
     order = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f.name), F.lit(i))])
     joined = moments.join(quartiles, "column_name", "left")
     std = F.when(~F.col("column_name").isin(*timestamp_cols), F.col("std"))

@@ -1,97 +1,90 @@
-"""Exact quantiles by distributed selection.
+"""Exact quantiles of many columns by selection on the leading bits of their values.
 
 Spark's exact ``percentile`` merges every distinct value of a column into one final task. Here
-each wanted rank is found by narrowing a value range instead: a round counts the values of the
-current range in equal-width buckets (a partial-aggregated ``groupBy``), keeps the bucket holding
-the rank and continues inside it, until the bucket holds a single distinct value. Each round
-reads the data once and returns one row per wanted rank, so neither the driver nor any task
-ever holds a column's values. Typical data needs two or three rounds; the values being
-searched are kept (memory, spilling to disk) between rounds.
+doubles are read as 64-bit numbers in the same order, and each wanted rank is found digit by digit
+from the top: a round counts, for all columns in one pass, the next digit of the values that share
+the digits found so far. Six rounds settle every value. A task holds and sends counters only,
+2048 for each rank at most, and nothing else is kept between rounds.
 """
 
 import math
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKETS = 4096
+_DIGIT_BITS = 11
+_SIGN = np.uint64(1 << 63)
 
 
-def exact_quantiles(long: DataFrame, key: str, value: str, probs: list) -> DataFrame:
-    """Per ``key``, quantiles of ``value`` interpolated linearly at (count - 1) * q.
+def ordered_keys(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers in the order of the doubles; both zeros are equal, NaN comes last."""
+    bits = np.where(np.isnan(values), np.nan, values + 0.0).view(np.uint64)
+    return np.where(bits < _SIGN, bits | _SIGN, ~bits)
 
-    Returns columns ``key`` and ``q_0``..``q_{m-1}`` for the ``m`` probabilities; keys without a
-    non-null value are absent.
+
+def key_value(key: int) -> float:
+    """The double that has this ordered key."""
+    key = np.uint64(key)
+    return float((key ^ _SIGN if key >= _SIGN else ~key).view(np.float64))
+
+
+def _count_digits(prefixes: list[np.ndarray], shift: int, width: int):
+    """Per column and prefix (sorted), count the values that have it by the ``width`` bits after it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros(len(known) << width, np.int64) for known in prefixes]
+        for batch in batches:
+            for column, known, total in zip(batch.columns, prefixes, totals):
+                if not len(known):
+                    continue
+                heads = ordered_keys(column.drop_null().to_numpy()) >> np.uint64(shift)
+                before, digit = heads >> np.uint64(width), (heads & np.uint64((1 << width) - 1)).astype(np.int64)
+                place = np.minimum(np.searchsorted(known, before), len(known) - 1)
+                total += np.bincount((place << width | digit)[known[place] == before], minlength=len(total))
+        for number, total in enumerate(totals):
+            slots = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(slots), number, np.int32)), pa.array(slots), pa.array(total[slots])], names=["number", "slot", "n"]
+            )
+
+    return count
+
+
+def exact_quantiles(rows: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
+    """Per column of ``columns``, quantiles of its values interpolated linearly at (count - 1) * q.
+
+    Returns ``column_name`` and ``q_0``..``q_{m-1}`` for the ``m`` probabilities. Nulls do not count;
+    columns without a value are absent. ``rows`` is read once a round and must give the same values each time.
     """
-    spark = long.sparkSession
-    known = (
-        long.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v"))
-        .filter(F.col("v").isNotNull())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    stats = known.groupBy("k").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).collect()
-
-    targets = {}
-    wanted = []
-    for row in stats:
-        for qi, q in enumerate(probs):
-            pos = (row["n"] - 1) * q
-            ranks = (math.floor(pos), math.ceil(pos))
-            wanted.append((row["k"], qi, ranks, pos - ranks[0]))
-            for rank in ranks:
-                tid = (row["k"], rank)
-                if tid not in targets:
-                    targets[tid] = {"lo": row["lo"], "hi": row["hi"], "below": 0, "value": None}
-                    if row["lo"] == row["hi"]:
-                        targets[tid]["value"] = row["lo"]
-
-    while True:
-        pending = [(i, k, r, t) for i, ((k, r), t) in enumerate(targets.items()) if t["value"] is None]
-        if not pending:
-            break
-        ids = {i: (k, r) for i, k, r, _ in pending}
-        tdf = spark.createDataFrame(
-            [(i, k, float(t["lo"]), float(t["hi"]), int(t["below"]), int(r)) for i, k, r, t in pending],
-            "tid int, k string, lo double, hi double, below long, rank long",
-        )
-        # One row per pending rank: bounded by columns times probabilities.
-        cand = known.join(F.broadcast(tdf), "k").filter(F.col("v").between(F.col("lo"), F.col("hi")))
-        # The ends have buckets of their own, so every round narrows the range; halves cannot overflow.
-        v, lo, hi = (F.col(c) / 2 for c in ("v", "lo", "hi"))
-        inner = F.floor(F.nanvl((v - lo) / (hi - lo), F.lit(0.0)) * _BUCKETS).cast("int")
-        bucket = (
-            F.when(F.col("v") == F.col("lo"), 0).when(F.col("v") == F.col("hi"), _BUCKETS - 1)
-            .otherwise(F.greatest(F.lit(1), F.least(inner, F.lit(_BUCKETS - 2))))
-        )
-        hist = cand.groupBy("tid", bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
-        )
-        before = F.sum("cnt").over(
-            Window.partitionBy("tid").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-        )
-        hist = hist.withColumn("cum_before", F.coalesce(before, F.lit(0)))
-        chosen = hist.join(tdf.select("tid", "below", "rank"), "tid").filter(
-            (F.col("below") + F.col("cum_before") <= F.col("rank"))
-            & (F.col("rank") < F.col("below") + F.col("cum_before") + F.col("cnt"))
-        )
-        for row in chosen.collect():
-            t = targets[ids[row["tid"]]]
-            if row["bmin"] == row["bmax"]:
-                t["value"] = row["bmin"]
-            else:
-                t["lo"], t["hi"] = row["bmin"], row["bmax"]
-                t["below"] = t["below"] + row["cum_before"]
-
-    known.unpersist()
-    result = {}
-    for k, qi, (r0, r1), frac in wanted:
-        v0 = targets[(k, r0)]["value"]
-        v1 = targets[(k, r1)]["value"]
-        result.setdefault(k, [None] * len(probs))[qi] = v0 + (v1 - v0) * frac
-    cols = ", ".join(f"q_{i} double" for i in range(len(probs)))
-    return spark.createDataFrame(
-        [(k, *vals) for k, vals in result.items()], f"{key} string, {cols}"
-    )
+    values = rows.select(*(F.col(c).cast("double") for c in columns))
+    prefixes = [np.zeros(1, np.uint64) for _ in columns]
+    places: list[list[float]] = []
+    found: dict[tuple[int, int], tuple[int, int]] = {}  # column and rank: digits so far, rank among the values that have them
+    shift = 64
+    while shift:
+        width = min(_DIGIT_BITS, shift)
+        shift -= width
+        digits = values.mapInArrow(_count_digits(prefixes, shift, width), "number int, slot long, n long")
+        counted = digits.groupBy("number", "slot").agg(F.sum("n").alias("n")).toArrow()
+        number, slot, n = (counted[c].to_numpy() for c in ("number", "slot", "n"))
+        totals = [np.zeros((len(known), 1 << width), np.int64) for known in prefixes]
+        for k, total in enumerate(totals):
+            total.reshape(-1)[slot[number == k]] = n[number == k]
+        if not found:
+            places = [[(int(total.sum()) - 1) * q for q in probs] if total.any() else [] for total in totals]
+            found = {(k, rank): (0, rank) for k, own in enumerate(places) for at in own for rank in (math.floor(at), math.ceil(at))}
+        for (k, rank), (prefix, rest) in found.items():
+            upto = totals[k][np.searchsorted(prefixes[k], np.uint64(prefix))].cumsum()
+            digit = int(np.searchsorted(upto, rest, side="right"))
+            found[k, rank] = prefix << width | digit, rest - (int(upto[digit - 1]) if digit else 0)
+        prefixes = [np.array(sorted({prefix for (c, _), (prefix, _) in found.items() if c == k}), np.uint64) for k in range(len(columns))]
+
+    def at_place(k: int, place: float) -> float:
+        low, high = (key_value(found[k, rank][0]) for rank in (math.floor(place), math.ceil(place)))
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    result = [(columns[k], *(at_place(k, place) for place in own)) for k, own in enumerate(places) if own]
+    return rows.sparkSession.createDataFrame(result, ", ".join(["column_name string", *(f"q_{i} double" for i in range(len(probs)))]))

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nimbus.operators import profiles
-from nimbus.operators.quantiles import exact_quantiles
+from nimbus.operators.quantiles import exact_quantiles, key_value, ordered_keys
 from nimbus.sources.tables import read_table
 
 
@@ -14,14 +14,25 @@ def test_exact_quantiles_match_numpy(spark):
         "ties": rng.integers(0, 5, 3000).astype(float),
         "single": np.array([42.0]),
         "pair": np.array([1.0, 2.0]),
+        "close": np.nextafter(1.0, 2.0) + np.arange(7) * np.finfo(float).eps,
+        "odd": np.array([-0.0, 0.0, 5e-324, -5e-324, 1.7e308, -1.7e308, -np.inf, 3.0, -3.0]),
     }
-    rows = [(k, float(v)) for k, arr in values.items() for v in arr] + [("empty", None)]
-    df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r for r in exact_quantiles(df, "k", "v", [0.25, 0.5, 0.75]).collect()}
+    rows = [tuple(float(v[k]) if k < len(v) else None for v in values.values()) + (None,) for k in range(5000)]
+    df = spark.createDataFrame(rows, ", ".join(f"{k} double" for k in [*values, "empty"])).repartition(5)
+    got = {r["column_name"]: r for r in exact_quantiles(df, df.columns, [0.25, 0.5, 0.75, 1.0]).collect()}
     assert "empty" not in got
     for k, arr in values.items():
-        want = np.quantile(arr, [0.25, 0.5, 0.75], method="linear")
-        assert [got[k]["q_0"], got[k]["q_1"], got[k]["q_2"]] == pytest.approx(want, rel=1e-12, abs=1e-12)
+        want = np.quantile(arr, [0.25, 0.5, 0.75, 1.0], method="linear")
+        assert [got[k][f"q_{i}"] for i in range(4)] == pytest.approx(want, rel=1e-12, abs=1e-12)
+    assert exact_quantiles(df.where("false"), ["wide"], [0.5]).count() == 0
+
+
+def test_ordered_keys_keep_order_and_value():
+    values = np.array([-np.inf, -1e300, -2.5, -5e-324, 0.0, 5e-324, 1.0, np.nextafter(1.0, 2.0), 1e300, np.inf, np.nan])
+    keys = ordered_keys(values)
+    assert (keys[1:] > keys[:-1]).all()
+    assert [key_value(k) for k in keys[:-1]] == values[:-1].tolist() and np.isnan(key_value(keys[-1]))
+    assert ordered_keys(np.array([-0.0])) == ordered_keys(np.array([0.0]))
 
 
 def test_numeric_stats_match_pandas(spark, tables):
