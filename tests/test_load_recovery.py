@@ -90,6 +90,16 @@ def test_renamed_cities_over_a_dimension_with_doubled_names(spark, tables):
     assert any(want.values()) and not all(want.values())
 
 
+def test_chain_of_dependent_files(spark):
+    """Each file gives its city the name that the file before frees; the first one fails, and so do all."""
+    length = 5
+    stored = [(k, f"n{k}") for k in range(length)] + [(99, "taken")]
+    rows = [(f"f{k}", T0 + datetime.timedelta(k), k, f"n{k - 1}" if k else "taken") for k in range(length)]
+    assignments = spark.createDataFrame(rows, "source_file string, file_landed_at timestamp_ntz, city_id long, name string")
+    got = load.name_clashes(assignments, spark.createDataFrame(stored, "city_id long, city_name string"), assignments.select("source_file"))
+    assert {r.source_file: r.clashing_names for r in got.collect()} == expected_statuses(assignments.collect(), stored) == {f"f{k}": 1 for k in range(length)}
+
+
 def test_text_after_a_document_is_no_json(spark):
     allow_duplicate_keys(spark)
     # Made-up texts, most of them deliberately broken.
