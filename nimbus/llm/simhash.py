@@ -2,7 +2,8 @@
 
 Distinct fingerprints are dealt into tiles by the number of bits set in each half. Two
 fingerprints within the radius differ by no more than the radius in these counts, so all other
-tile pairs are skipped; the rest are compared with numpy's exclusive-or and bit counts.
+tile pairs are skipped; the rest are compared with numpy's exclusive-or and bit counts. The pairs
+are dealt in squares of a few tiles by a few tiles, so that common counts are no task's burden.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,10 @@ from nimbus.llm.components import smallest_reachable
 from nimbus.session import shared_dir
 from nimbus.sources.tables import read_table
 
-#: Fingerprints in one tile, on average; a pair of tiles is one task's smallest unit of work.
+#: Fingerprints in one tile, on average.
 TILE_ROWS = 16384
+#: Tiles on each side of a square, a task's smallest unit of work.
+SQUARE_TILES = 8
 
 
 def text_fingerprint(text: bytes, shingle: int) -> int:
@@ -107,14 +110,27 @@ def near_links(distinct: DataFrame, distance: int = 4, tile_rows: int = TILE_ROW
         .agg(F.collect_list("fingerprint").alias("marks"), F.collect_list("owner").alias("owners"))
         .checkpoint()
     )
+    band = F.floor(F.col("tile") / SQUARE_TILES).cast("int")
+    # At most 33 x 33 rows, one for each pair of bit counts.
+    squares = tiles.groupBy("high", "low").agg((F.max(band) + 1).alias("squares"))
     steps = [(i, j) for i in range(distance + 1) for j in range(-distance, distance + 1) if i + abs(j) <= distance and (i, j) >= (0, 0)]
     near = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in steps)))
-    other = tiles.select(*(F.col(c).alias(f"other_{c}") for c in tiles.columns))
-    pairs = tiles.withColumn("step", near).join(
-        other,
-        (F.col("other_high") == F.col("high") + F.col("step.i")) & (F.col("other_low") == F.col("low") + F.col("step.j"))
-        & ((F.col("step.i") != 0) | (F.col("step.j") != 0) | (F.col("other_tile") >= F.col("tile"))),
-    )
+
+    def dealt(sign: int, own: str, across: str) -> DataFrame:
+        """Every tile, once for each square that it is a side of. A square is named by the bit counts of
+        its rows' tiles, the step from there to its columns' tiles, and its row and column."""
+        faced = tiles.withColumn("step", near).select(
+            "step", "tile", "marks", "owners", F.struct("high", "low").alias("home"),
+            (F.col("high") + sign * F.col("step.i")).alias("high"), (F.col("low") + sign * F.col("step.j")).alias("low"),
+        )
+        rows_at = F.col("home") if sign > 0 else F.struct("high", "low")
+        return faced.join(F.broadcast(squares), ["high", "low"]).select(
+            rows_at.alias("counts"), "step", band.alias(own), F.explode(F.sequence(F.lit(0), F.col("squares") - 1)).alias(across), "tile", "marks", "owners"
+        )
+
+    left = dealt(1, "row", "column")
+    right = dealt(-1, "column", "row").withColumnsRenamed({c: f"other_{c}" for c in ("tile", "marks", "owners")})
+    pairs = left.join(right, ["counts", "step", "row", "column"]).where("step.i <> 0 OR step.j <> 0 OR other_tile >= tile")
     return pairs.select("marks", "owners", "other_marks", "other_owners").mapInArrow(_link_tiles(distance), "a long, b long")
 
 

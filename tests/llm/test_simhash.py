@@ -1,10 +1,11 @@
+import random
 import re
 
 import numpy as np
 import xxhash
 
 from nimbus.llm.components import smallest_reachable
-from nimbus.llm.simhash import merge_links, near_duplicates
+from nimbus.llm.simhash import merge_links, near_duplicates, near_links
 from tests.llm.samples import documents, texts
 
 
@@ -37,6 +38,18 @@ def test_equals_brute_force(spark):
         assert got == {k: (marks[k], groups[k]) for k in marks}
 
 
+def test_many_tiles_with_equal_bit_counts(spark):
+    """Made-up fingerprints with few bits: one or two of them fill a tile, and many tiles a square."""
+    rng = random.Random(4)
+    marks = {k: sum(1 << b for b in {rng.randrange(64) for _ in range(5)}) for k in range(150)}
+    marks |= {150 + k: marks[k] ^ 1 << rng.randrange(64) for k in range(20)}
+    rows = [(m - (m >> 63 << 64), k) for k, m in marks.items()]
+    links = near_links(spark.createDataFrame(rows, "fingerprint long, owner long"), distance=4, tile_rows=1)
+    found = {r.node: r.component for r in smallest_reachable(links).collect()}
+    groups = components(marks, 4)
+    assert {k: found.get(k, k) for k in marks} == groups and len(set(groups.values())) > 20
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, ["a"]).where("false")).count() == 0
 
