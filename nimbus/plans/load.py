@@ -40,6 +40,8 @@ from nimbus.sources.landing import batch_landing_times
 from nimbus.sources.tables import table_path
 
 LOADED_FILES = "source_file string, part_file string"
+#: Starts the tokens of the audit rows that loads leave when an error ends them.
+ERROR_TOKEN = "error-"
 
 
 def _children(spark: SparkSession, path: str) -> list:
@@ -116,10 +118,10 @@ class Warehouse:
     def history(self) -> DataFrame:
         return self._loaded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path, self.committed_loads())
 
-    def own_history(self, before: str | None = None) -> DataFrame:
-        """Audit rows written by loads into this warehouse (the seed's rows left out); with
-        ``before``, only those of loads whose token sorts before it."""
-        loads = [t for t in self.committed_loads() if before is None or t < before]
+    def own_history(self, errors: bool = True) -> DataFrame:
+        """Audit rows written by loads into this warehouse (the seed's rows left out); without
+        ``errors``, only those of loads that ran to their end."""
+        loads = [t for t in self.committed_loads() if errors or not t.startswith(ERROR_TOKEN)]
         return self._loaded("load_history", LOAD_HISTORY_SCHEMA, LOAD_HISTORY_NAMES, self.history_path, loads, seeded=False)
 
     def loaded_files(self, retrying: str | None = None) -> DataFrame:
@@ -335,6 +337,31 @@ def load_batches(
     return statuses.select("source_file", "records_loaded", "status", "clashing_names")
 
 
+def _audit_error(warehouse: Warehouse, raw: DataFrame, error: Exception, load_time, seconds: float) -> DataFrame:
+    """Audit every file of ``raw`` as failed with the error's text; returns their statuses."""
+    statuses = batch_landing_times(raw).select(
+        "source_file", F.lit(0).cast("bigint").alias("records_loaded"), F.lit("failed").alias("status"),
+        F.lit(str(error)).alias("error_message"),
+    ).checkpoint()
+    token = ERROR_TOKEN + new_load_token()
+    warehouse.facts().limit(0).write.parquet(f"{warehouse.facts_path}/load={token}")
+    warehouse.loaded_files().limit(0).write.parquet(f"{warehouse.root}/loaded_files/load={token}")
+    write_audit(warehouse, statuses, load_time, seconds, token)
+    return statuses
+
+
+def audited_load(
+    warehouse: Warehouse, raw: DataFrame, load_time=None, load_token: str | None = None, processed: DataFrame | None = None
+) -> DataFrame:
+    """Like ``load_batches``; when that raises an error, the files are audited as failed before it is passed on."""
+    started, load_time = time.monotonic(), load_time or datetime.now(timezone.utc).replace(tzinfo=None)
+    try:
+        return load_batches(warehouse, raw, load_time, load_token, processed)
+    except Exception as error:
+        _audit_error(warehouse, raw, error, load_time, time.monotonic() - started)
+        raise
+
+
 def uncommitted(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Raw rows of files with no 'success' audit row."""
     committed = history.filter(F.col("status") == "success").select("source_file")
@@ -354,7 +381,7 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> Da
     """Load only the files without a successful audit row; files already committed are
     skipped, so running it twice loads nothing the second time."""
     pending = uncommitted(raw, warehouse.history())
-    return load_batches(warehouse, pending, load_time)
+    return audited_load(warehouse, pending, load_time)
 
 
 def nightly_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFrame:
@@ -370,14 +397,7 @@ def nightly_load(warehouse: Warehouse, raw: DataFrame, load_time=None) -> DataFr
         try:
             statuses = load_batches(warehouse, pending, load_time)
         except Exception as error:
-            statuses = batch_landing_times(pending).select(
-                "source_file", F.lit(0).cast("bigint").alias("records_loaded"), F.lit("failed").alias("status"),
-                F.lit(str(error)).alias("error_message"),
-            ).checkpoint()
-            token = new_load_token()
-            warehouse.facts().limit(0).write.parquet(f"{warehouse.facts_path}/load={token}")
-            warehouse.loaded_files().limit(0).write.parquet(f"{warehouse.root}/loaded_files/load={token}")
-            write_audit(warehouse, statuses, load_time, time.monotonic() - started, token)
+            statuses = _audit_error(warehouse, pending, error, load_time, time.monotonic() - started)
         failed = F.col("status") == "failed"
         counts = statuses.agg(F.count_if(~failed), F.count_if(failed), F.coalesce(F.sum("records_loaded"), F.lit(0))).first()
     names = ("files_loaded", "files_failed", "records_loaded")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.plans.analytics import analytics_report
-from nimbus.plans.load import Warehouse, load_batches
+from nimbus.plans.load import Warehouse, audited_load
 from nimbus.plans.transform import run_transform
 from nimbus.session import path_exists
 from nimbus.sources.landing import read_landed, write_raw_json
@@ -115,7 +115,7 @@ def full_run(
 
     def load() -> dict:
         processed = spark.read.parquet(f"{run.work}/transform/processed")
-        status = load_batches(warehouse, raw(), load_token=run.run_id, processed=processed).first()
+        status = audited_load(warehouse, raw(), load_token=run.run_id, processed=processed).first()
         if status["status"] != "success":
             raise RuntimeError(f"the batch breaks a rule of the warehouse; names that would belong to two cities: {status['clashing_names']}")
         return {"records_loaded": status["records_loaded"]}
