@@ -62,7 +62,9 @@ def label_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size`` (equal rows that came
     in the batch which brought the text), ``kept`` and ``text_sha256``. A text that an earlier batch
-    brought keeps that batch's row. The join reads the index without its buckets, so that Spark
+    brought keeps that batch's row. Rows without an id give way to any with one; a text that only they
+    have keeps them all, with ``keep_id`` null. Rows that repeat both id and text count as one document
+    and are kept alike. The join reads the index without its buckets, so that Spark
     may split a digest with very many rows over several tasks.
     """
     digests = text_digests(docs)
@@ -70,7 +72,7 @@ def label_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     known = docs.sparkSession.read.schema(index.rows().schema).parquet(index.folder)
     return digests.join(known, "digest").select(
         "doc_id", "keep_id", "group_size",
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

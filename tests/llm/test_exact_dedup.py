@@ -28,6 +28,16 @@ def test_later_batches_meet_the_stored_index(spark, scratch):
     assert index.rows().count() == 4
 
 
+def test_missing_ids_and_repeated_rows_lose_no_text(spark, scratch):
+    docs = spark.createDataFrame([(None, "a"), (None, "a"), (None, "b"), (1, "b"), (2, "c"), (2, "c"), (1, "c")], "doc_id long, text string")
+    found = label_copies(docs.withColumn("digest", docs.doc_id), DigestIndex(spark, f"{scratch}/index", 4)).collect()
+    got = sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in found)
+    assert got == [
+        ("1", "1", 2, True), ("1", "2", 3, False), ("2", "2", 3, True), ("2", "2", 3, True),
+        ("None", "1", 2, False), ("None", "None", 2, True), ("None", "None", 2, True),
+    ]
+
+
 def test_empty_table(spark, scratch):
     index = DigestIndex(spark, f"{scratch}/index", 4)
     assert label_copies(documents(spark, ["a"]).where("false"), index).count() == 0

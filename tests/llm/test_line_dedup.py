@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from nimbus.llm import line_dedup
 from nimbus.llm.line_dedup import MIN_WORDS, NEAR_WORDS, drop_repeated_lines
 from tests.llm.samples import documents, prose
 
@@ -39,7 +42,9 @@ def sample():
     return [*rows, None, "", "\n\n", rows[0], "  " + pool[5] + " \t" + "\n" + pool[5], *REORDERED]
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, line_dedup.BROADCAST_BYTES])
+def test_equals_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, sample())
     got = drop_repeated_lines(docs)
     assert got.columns == docs.columns
