@@ -34,7 +34,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
+    """Of each group of near-duplicates, the document with the smallest id.
+
+    Rows that share an id are one document and stay or go together; rows without an id always stay.
+    """
     others = near_duplicates(docs, shingle=4, distance=4).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
