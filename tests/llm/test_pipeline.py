@@ -27,3 +27,10 @@ def test_stages_pass_documents_on(spark, scratch):
     assert kept["decontamination"][91].strip() and item not in kept["decontamination"][91]
     assert kept["packing"].keys() == kept["decontamination"].keys()
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == kept["packing"].keys()
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    """Made-up rows: a repeated one, its copy under a greater id and one without an id, and another text."""
+    rows = [(3, "a b c d e f"), (3, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (7, "g h i j k l m")]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["3", "3", "7", "None"]
