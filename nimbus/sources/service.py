@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions.json import allow_duplicate_keys, document_kind, json_kind, parse_json_text
 from nimbus.functions.weather import instant_as_utc
+from nimbus.session import shared_dir
 
 
 def _outcome(status, body_kind, error):
@@ -46,6 +47,21 @@ def accept_responses(replies: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(rows: DataFrame, column: str) -> DataFrame:
+    """Adds ``place``, each row's number from 0 on by rising ``column``, whatever gaps that has.
+
+    Tasks number the rows of their own ranges; only the ranges' row counts are added up in one place.
+    """
+    shared_dir(rows.sparkSession)
+    part, at = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")
+    ranged = rows.orderBy(column).select("*", part, at).checkpoint()
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("part").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
+    shifts = ranges.select("part", (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    placed = ranged.join(F.broadcast(shifts), "part").withColumn("place", F.col("at") + F.col("shift"))
+    return placed.drop("part", "at", "shift")
+
+
 def accepted_records(replies: DataFrame, batch_name: str | Column, source: str = "weather_api", by_city: bool = False) -> DataFrame:
     """Successful reply bodies stamped with their extraction time and source, as raw records of
     one landed batch: source_file (``batch_name``), record_index (in response order, or ``by_city`` for
@@ -63,13 +79,14 @@ def accepted_records(replies: DataFrame, batch_name: str | Column, source: str =
     payload = F.when(empty, F.concat(body, members)).otherwise(F.concat(body, F.lit(","), members))
     if by_city:
         place = F.row_number().over(Window.partitionBy("polled_at").orderBy("city")) - 1
+        placed = ok.select("*", payload.alias("payload"), place.alias("place"))
     else:
-        place = F.col("response_id") - F.lit(ok.agg(F.min("response_id")).first()[0] or 0)
-    return ok.select(
+        placed = _in_order(ok.select("response_id", payload.alias("payload")), "response_id")
+    return placed.select(
         F.lit(batch_name).alias("source_file"),
-        place.cast("int").alias("record_index"),
+        F.col("place").cast("int").alias("record_index"),
         instant_as_utc(F.current_timestamp()).alias("landed_at"),
-        payload.alias("payload"),
+        "payload",
     )
 
 

@@ -68,3 +68,12 @@ def test_empty_body_is_stamped(spark):
     df = spark.createDataFrame(rows, replies(spark).schema)
     doc = json.loads(service.accepted_records(df, "landing/b.json").first()["payload"])
     assert set(doc) == {"extracted_at", "extraction_source"}
+
+
+def test_records_are_numbered_in_response_order_whatever_the_ids(spark):
+    import json
+
+    # Invented replies whose ids lie further apart than a record index can count.
+    rows = [(k * (1 << 33) + 5, 10, "X", T, 200, None, '{"id": %d}' % k, 5) for k in (3, 0, 2, 1)]
+    found = service.accepted_records(spark.createDataFrame(rows, replies(spark).schema), "landing/b.json").collect()
+    assert sorted((r["record_index"], json.loads(r["payload"])["id"]) for r in found) == [(k, k) for k in range(4)]
