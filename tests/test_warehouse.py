@@ -131,3 +131,18 @@ def test_ids_stay_unique_across_loads_and_retries(spark, scratch):
     assert facts.count() == 3 and facts.select("id").distinct().count() == 3
     audit = house.history()
     assert audit.count() == 2 and audit.select("id").distinct().count() == 2
+
+
+def test_upsert_computes_the_snapshot_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    kind = "city_id long, city_name string, country_code string, longitude double, latitude double, timezone_offset_sec int"
+    snapshot = spark.createDataFrame([(k, f"City {k}", None, None, None, None) for k in range(5)], kind).mapInArrow(count, kind)
+    dimension = spark.createDataFrame([], kind + ", first_seen timestamp_ntz, last_updated timestamp_ntz")
+    assert wh.upsert_city_dimension(dimension, snapshot, T1).count() == 5
+    assert seen.value == 5
