@@ -84,3 +84,22 @@ def test_read_json_array_files(spark, scratch):
     assert [json.loads(r["payload"])["name"] for r in first] == ["Hà Nội", "B"]
     assert [r["record_index"] for r in by_file["weather_raw_2.json"]] == [None]
     assert sorted(r["payload"] for r in by_file["weather_raw_3.json"]) == ["5", '{"id":4}']
+
+
+def test_many_landed_folders_are_listed_by_few_tasks(spark, scratch):
+    from nimbus.sources import landing
+
+    # Made-up records, one per batch.
+    rows = spark.range(60).selectExpr("concat('b', id) AS source_file", "0 AS record_index", "'{}' AS payload")
+    landing.write_raw_json(rows, f"{scratch}/landing")
+    context = spark.sparkContext
+    context.setJobGroup("listing of landed folders", "")
+    try:
+        found = landing.read_landed(spark, f"{scratch}/landing")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("listing of landed folders")]
+    tasks = [tracker.getStageInfo(k).numTasks for job in jobs for k in job.stageIds]
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism
+    assert found.count() == 60

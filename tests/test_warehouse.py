@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nimbus.operators import warehouse as wh
 from nimbus.plans.load import Warehouse, incremental_load, load_batches
+from nimbus.plans.transform import processed_records
 from nimbus.schemas import DIMENSION_SCHEMA
 
 T0 = datetime.datetime(2026, 1, 1, 0, 0, 0)
@@ -146,3 +147,20 @@ def test_upsert_computes_the_snapshot_once(spark):
     dimension = spark.createDataFrame([], kind + ", first_seen timestamp_ntz, last_updated timestamp_ntz")
     assert wh.upsert_city_dimension(dimension, snapshot, T1).count() == 5
     assert seen.value == 5
+
+
+def test_load_passes_over_the_records_twice(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up readings of two batches.
+    rows = [(f"f{k}", 0, T0, payload(k, f"City {k}", "2026-01-01T00:00:01")) for k in (1, 2)]
+    raw = spark.createDataFrame(rows, "source_file string, record_index int, landed_at timestamp_ntz, payload string")
+    done = load_batches(Warehouse(spark, f"{scratch}/house"), raw.mapInArrow(count, raw.schema), T1, processed=processed_records(raw))
+    assert sorted((r["source_file"], r["records_loaded"], r["status"]) for r in done.collect()) == [("f1", 1, "success"), ("f2", 1, "success")]
+    # Once for the landing times, once for the names of the loaded parts.
+    assert seen.value == 2 * len(rows)
