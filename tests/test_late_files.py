@@ -63,3 +63,14 @@ def test_first_arrival_is_kept_however_the_stream_is_split(spark, tables, scratc
     got = {(r.city_id, r.extracted_at): (r.source_file, r.record_index, r.late) for r in first_arrivals.kept_readings(spark, f"{scratch}/out").collect()}
     want = expected(raw)
     assert got == want and any(v[2] for v in want.values())
+
+
+def test_stream_lists_many_folders_by_few_tasks(spark, scratch):
+    # Made-up records, one per batch.
+    write_raw_json(spark.range(60).selectExpr("concat('b', id) AS source_file", "0 AS record_index", "'{}' AS payload"), f"{scratch}/landing")
+    tracker, tasks = spark.sparkContext.statusTracker(), []
+    for query in first_arrivals.start_late_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"):
+        query.awaitTermination()
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+        tasks += [tracker.getStageInfo(k).numTasks for job in jobs for k in job.stageIds if tracker.getStageInfo(k)]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
